@@ -49,9 +49,14 @@ def weekday_index(day: str | Column) -> Column:
 
 
 def weekday_name(day: str | Column) -> Column:
-    """Full English weekday name of a date or timestamp."""
+    """Full English weekday name of a date or timestamp; NULL for a missing one.
+
+    The explicit NULL branch matters: ``element_at`` with a NULL index does
+    not reliably yield NULL.
+    """
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, weekday_index(F.to_date(_col(day))))
+    date = F.to_date(_col(day))
+    return F.when(date.isNotNull(), F.element_at(names, weekday_index(date)))
 
 
 def is_weekend(pickup: str | Column = PICKUP) -> Column:
