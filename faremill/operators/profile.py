@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from faremill.operators.quantiles import exact_quantiles
+
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteType, T.FloatType)
 
 # Accuracy of the approximate quartiles: the rank error is at most n / accuracy.
@@ -82,6 +84,7 @@ def preview(df: DataFrame, k: int = 5, order: list[str] | None = None) -> DataFr
 # ---------------------------------------------------------------------------
 
 STATISTICS = ("count", "mean", "std", "min", "25%", "50%", "75%", "max")
+DESCRIBE_COLUMNS = ("count", "mean", "std", "min", "p25", "p50", "p75", "max")
 QUARTILES = (0.25, 0.5, 0.75)
 
 
@@ -89,64 +92,69 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def _statistics(name: str, prefix: str, approx: bool) -> list[Column]:
-    """count, mean, std, min, p25, p50, p75, max of a column's non-NULL values."""
-    x = _quoted(name).cast(T.DoubleType())
-    if approx:
-        quartiles = F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY)
-    else:
-        quartiles = F.percentile(x, list(QUARTILES))
-    return [
-        F.count(x).alias(f"{prefix}_count"),
-        F.avg(x).alias(f"{prefix}_mean"),
-        F.stddev_samp(x).alias(f"{prefix}_std"),
-        F.min(x).alias(f"{prefix}_min"),
-        quartiles.alias(f"{prefix}_q"),
-        F.max(x).alias(f"{prefix}_max"),
-    ]
-
-
-def _stat_values(prefix: str) -> list[Column]:
-    q = F.col(f"{prefix}_q")
-    return [
-        F.col(f"{prefix}_count"),
-        F.col(f"{prefix}_mean"),
-        F.col(f"{prefix}_std"),
-        F.col(f"{prefix}_min"),
-        q.getItem(0),
-        q.getItem(1),
-        q.getItem(2),
-        F.col(f"{prefix}_max"),
-    ]
-
-
-def profile_describe(df: DataFrame, approx: bool = False) -> DataFrame:
-    """Summary statistics of every numeric column, one row per column in table order.
-
-    ``count, mean, std`` (sample), ``min, p25, p50, p75, max`` of the
-    non-NULL values.  Exact quartiles interpolate linearly between the
-    neighbouring ranks; with ``approx`` they are values of the column whose
-    rank is within n / 10000 of the target.
-    """
-    names = numeric_columns(df)
-    aggs = [a for i, n in enumerate(names) for a in _statistics(n, f"c{i}", approx)]
+def _moments(df: DataFrame, names: list[str], approx: bool) -> DataFrame:
+    """One row per column: position, column_name, count, mean, std, min, max and, if approx, quartiles."""
+    aggs = []
+    for i, name in enumerate(names):
+        x = _quoted(name).cast(T.DoubleType())
+        aggs += [
+            F.count(x).alias(f"c{i}_count"),
+            F.avg(x).alias(f"c{i}_mean"),
+            F.stddev_samp(x).alias(f"c{i}_std"),
+            F.min(x).alias(f"c{i}_min"),
+            F.max(x).alias(f"c{i}_max"),
+        ]
+        if approx:
+            aggs.append(F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"c{i}_q"))
     stats = df.agg(*aggs)
     structs = []
     for i, name in enumerate(names):
-        values = _stat_values(f"c{i}")
+        quartiles = (
+            [F.col(f"c{i}_q").getItem(j) for j in range(len(QUARTILES))]
+            if approx
+            else [F.lit(None).cast(T.DoubleType())] * len(QUARTILES)
+        )
         structs.append(
             F.struct(
+                F.lit(i).alias("position"),
                 F.lit(name).alias("column_name"),
-                values[0].cast(T.LongType()).alias("count"),
-                *[
-                    v.cast(T.DoubleType()).alias(label)
-                    for v, label in zip(values[1:], ("mean", "std", "min", "p25", "p50", "p75", "max"))
-                ],
+                F.col(f"c{i}_count").cast(T.LongType()).alias("count"),
+                F.col(f"c{i}_mean").cast(T.DoubleType()).alias("mean"),
+                F.col(f"c{i}_std").cast(T.DoubleType()).alias("std"),
+                F.col(f"c{i}_min").cast(T.DoubleType()).alias("min"),
+                *[q.cast(T.DoubleType()).alias(f"p{int(p * 100)}") for q, p in zip(quartiles, QUARTILES)],
+                F.col(f"c{i}_max").cast(T.DoubleType()).alias("max"),
             )
         )
     return stats.select(F.inline(F.array(*structs)))
 
 
+def profile_describe(df: DataFrame, approx: bool = False) -> DataFrame:
+    """Summary statistics of every numeric column, one row per column in table order.
+
+    ``count, mean, std`` (sample), ``min, p25, p50, p75, max`` of the
+    non-NULL values.  Exact quartiles interpolate linearly between the
+    neighbouring ranks and are computed by the distributed
+    ``exact_quantiles`` operator; with ``approx`` they are values of the
+    column whose rank is within n / 10000 of the target, from one pass.
+    """
+    return describe_columns(df, numeric_columns(df), approx)
+
+
+def describe_columns(df: DataFrame, names: list[str], approx: bool = False) -> DataFrame:
+    moments = _moments(df, names, approx)
+    if not approx:
+        found = exact_quantiles(df, names, list(QUARTILES))
+        wide = found.groupBy("column_name").agg(
+            *[
+                F.max(F.when(F.col("q_index") == F.lit(j), F.col("value"))).alias(f"p{int(p * 100)}")
+                for j, p in enumerate(QUARTILES)
+            ]
+        )
+        moments = moments.drop("p25", "p50", "p75").join(F.broadcast(wide), "column_name", "left")
+    return moments.orderBy("position").select("column_name", *DESCRIBE_COLUMNS)
+
+
 TRIP_ECONOMICS_COLUMNS = (
     "trip_distance",
     "trip_duration_min",
@@ -158,19 +166,28 @@ TRIP_ECONOMICS_COLUMNS = (
 
 
 def trip_economics(clean: DataFrame, approx: bool = False) -> DataFrame:
-    """The eight statistics of distance, duration, fare, tip, total and tip rate, one row per statistic."""
-    names = TRIP_ECONOMICS_COLUMNS
-    aggs = [a for i, n in enumerate(names) for a in _statistics(n, f"c{i}", approx)]
-    stats = clean.agg(*aggs)
-    per_column = [_stat_values(f"c{i}") for i in range(len(names))]
+    """The eight statistics of distance, duration, fare, tip, total and tip rate, one row per statistic.
+
+    The per-column statistics (six rows) are turned into one row per
+    statistic with one small aggregate.
+    """
+    names = list(TRIP_ECONOMICS_COLUMNS)
+    described = describe_columns(clean, names, approx)
+    cells = described.agg(
+        *[
+            F.max(F.when(F.col("column_name") == F.lit(n), F.col(stat).cast(T.DoubleType()))).alias(f"{n}__{stat}")
+            for n in names
+            for stat in DESCRIBE_COLUMNS
+        ]
+    )
     structs = [
         F.struct(
-            F.lit(stat).alias("statistic"),
-            *[per_column[i][s].cast(T.DoubleType()).alias(n) for i, n in enumerate(names)],
+            F.lit(label).alias("statistic"),
+            *[F.col(f"{n}__{stat}").alias(n) for n in names],
         )
-        for s, stat in enumerate(STATISTICS)
+        for label, stat in zip(STATISTICS, DESCRIBE_COLUMNS)
     ]
-    return stats.select(F.inline(F.array(*structs)))
+    return cells.select(F.inline(F.array(*structs)))
 
 
 # ---------------------------------------------------------------------------

@@ -85,3 +85,29 @@ def test_top_nulls_and_preview(spark, tiny_dir):
     top = profile.profile_top_nulls(raw, k=3).collect()
     assert len(top) == 3 and top[0].null_count >= top[1].null_count >= top[2].null_count
     assert profile.preview(raw).count() == 5
+
+
+def test_exact_quantiles_match_spark_percentile_with_a_hot_value(spark):
+    from faremill.operators.quantiles import exact_quantiles
+
+    # Made-up columns: "hot" holds one value in a third of its rows, "spread"
+    # is continuous, "few" has two values, "empty" is all NULL.
+    df = spark.range(0, 3001).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7.0)).otherwise((F.col("id") * 37 % 1009).cast("double")).alias("hot"),
+        (F.sin(F.col("id")) * 1000).alias("spread"),
+        (F.col("id") % 2).cast("int").alias("few"),
+        F.lit(None).cast("double").alias("empty"),
+    )
+    probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "7")
+        got = {(r.column_name, r.q_index): r.value
+               for r in exact_quantiles(df, ["hot", "spread", "few", "empty"], probs).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    for name in ("hot", "spread", "few"):
+        (want,) = df.agg(F.percentile(F.col(name).cast("double"), probs)).first()
+        for i, w in enumerate(want):
+            assert got[(name, i)] == pytest.approx(w, rel=1e-12, abs=1e-12), (name, probs[i])
+    assert all(got[("empty", i)] is None for i in range(len(probs)))
