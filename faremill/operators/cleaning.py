@@ -187,23 +187,21 @@ def first_failed_step(rules: list[Rule]) -> Column:
     return expr.otherwise(F.lit(0))
 
 
-def cleaning_funnel(derived: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rows each validity rule removes, each row charged to the first rule it fails.
-
-    Output: ``step, rule, rows_in, rows_removed, rows_out, pct_retained``,
-    one row per rule, where ``pct_retained`` is the share of all input rows
-    still present after the step, to one decimal (NULL for empty input).
-    Computed in one aggregate pass; repeated rows count each time.
-    """
+def funnel_counts(config: CleaningConfig = DEFAULT_CONFIG) -> list[Column]:
+    """Aggregate columns ``n`` and ``removed_1`` .. ``removed_5`` over derived trips."""
     rules = validity_rules(config)
     failed = first_failed_step(rules)
-    counts = derived.agg(
+    return [
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(failed == F.lit(r.step)).alias(f"removed_{r.step}") for r in rules],
-    )
+    ]
+
+
+def funnel_from_counts(counts: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The five funnel rows from a one-row frame holding ``funnel_counts``."""
     structs = []
     rows_in = F.col("n")
-    for rule in rules:
+    for rule in validity_rules(config):
         removed = F.col(f"removed_{rule.step}")
         rows_out = rows_in - removed
         pct = F.when(
@@ -224,6 +222,35 @@ def cleaning_funnel(derived: DataFrame, config: CleaningConfig = DEFAULT_CONFIG)
     return counts.select(F.inline(F.array(*structs)))
 
 
+def cleaning_funnel(derived: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rows each validity rule removes, each row charged to the first rule it fails.
+
+    Output: ``step, rule, rows_in, rows_removed, rows_out, pct_retained``,
+    one row per rule, where ``pct_retained`` is the share of all input rows
+    still present after the step, to one decimal (NULL for empty input).
+    Computed in one aggregate pass; repeated rows count each time.
+    """
+    return funnel_from_counts(derived.agg(*funnel_counts(config)), config)
+
+
+def cleaning_audit(raw: DataFrame, median: float | None, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row with the null audit and the funnel counts, from a single pass over raw trips.
+
+    Columns: ``nulls_before, nulls_after, n, removed_1`` .. ``removed_5``.
+    The raw values are carried next to their filled versions so that both
+    NULL counts and the rules (which see filled values) come from one scan.
+    """
+    originals = [F.col(f"`{c}`").alias(f"__raw_{i}") for i, c in enumerate(raw.columns)]
+    wide = derive_features(raw.select(*imputed_columns(raw.columns, median), *originals))
+    before = [F.count_if(F.col(f"__raw_{i}").isNull()) for i in range(len(raw.columns))]
+    after = [F.count_if(F.col(f"`{c}`").isNull()) for c in raw.columns]
+    return wide.agg(
+        sum(before[1:], before[0]).cast(T.LongType()).alias("nulls_before"),
+        sum(after[1:], after[0]).cast(T.LongType()).alias("nulls_after"),
+        *funnel_counts(config),
+    )
+
+
 # ---------------------------------------------------------------------------
 # Deduplication
 # ---------------------------------------------------------------------------
@@ -267,37 +294,48 @@ def quality_rules(config: CleaningConfig = DEFAULT_CONFIG) -> list[tuple[str, Co
     ]
 
 
-def quality_check_report(trips: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
-    """``check_name, violations, passed`` for each quality rule, in one pass.
-
-    A NULL operand counts as a violation; an empty input passes.
-    """
+def quality_counts(trips: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One row: ``rows`` and the violations ``v0`` .. ``v3`` of the quality rules, in one pass."""
     checks = quality_rules(config)
-    counts = trips.agg(
-        *[F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"v{i}") for i, (_, cond) in enumerate(checks)]
+    return trips.agg(
+        F.count(F.lit(1)).alias("rows"),
+        *[F.count_if(~F.coalesce(cond, F.lit(False))).alias(f"v{i}") for i, (_, cond) in enumerate(checks)],
     )
+
+
+def _quality_rows(counts: DataFrame, config: CleaningConfig) -> DataFrame:
     structs = [
         F.struct(
             F.lit(name).alias("check_name"),
             F.col(f"v{i}").cast(T.LongType()).alias("violations"),
             (F.col(f"v{i}") == F.lit(0)).alias("passed"),
         )
-        for i, (name, _) in enumerate(checks)
+        for i, (name, _) in enumerate(quality_rules(config))
     ]
     return counts.select(F.inline(F.array(*structs)))
 
 
-def assert_quality(trips: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+def quality_check_report(trips: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+    """``check_name, violations, passed`` for each quality rule, in one pass.
+
+    A NULL operand counts as a violation; an empty input passes.
+    """
+    return _quality_rows(quality_counts(trips, config), config)
+
+
+def assert_quality(trips: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) -> tuple[list, int]:
     """Run the quality checks and raise ``QualityCheckError`` if any fails.
 
-    Returns the (four-row) report when every check passes.
+    Returns the four report rows and the number of rows checked, both from
+    the same aggregate pass.
     """
-    report = quality_check_report(trips, config)
-    rows = report.collect()
-    failed = [(r["check_name"], r["violations"]) for r in rows if not r["passed"]]
+    counts = quality_counts(trips, config).first()
+    checks = quality_rules(config)
+    rows = [(name, counts[f"v{i}"], counts[f"v{i}"] == 0) for i, (name, _) in enumerate(checks)]
+    failed = [(name, violations) for name, violations, passed in rows if not passed]
     if failed:
         raise QualityCheckError(f"quality checks failed: {failed}")
-    return report
+    return rows, counts["rows"]
 
 
 # ---------------------------------------------------------------------------
@@ -338,6 +376,7 @@ __all__ = [
     "Rule",
     "assert_quality",
     "clean_trips",
+    "cleaning_audit",
     "cleaning_funnel",
     "dedup_exact",
     "derive_features",

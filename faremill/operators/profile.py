@@ -12,7 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faremill.operators.quantiles import exact_quantiles
+from faremill.operators.quantiles import (
+    column_grid,
+    moments_from_counts,
+    quantiles_from_counts,
+    ranked_value_counts,
+)
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteType, T.FloatType)
 
@@ -92,67 +97,60 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
-def _moments(df: DataFrame, names: list[str], approx: bool) -> DataFrame:
-    """One row per column: position, column_name, count, mean, std, min, max and, if approx, quartiles."""
-    aggs = []
-    for i, name in enumerate(names):
-        x = _quoted(name).cast(T.DoubleType())
-        aggs += [
-            F.count(x).alias(f"c{i}_count"),
-            F.avg(x).alias(f"c{i}_mean"),
-            F.stddev_samp(x).alias(f"c{i}_std"),
-            F.min(x).alias(f"c{i}_min"),
-            F.max(x).alias(f"c{i}_max"),
-        ]
-        if approx:
-            aggs.append(F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"c{i}_q"))
-    stats = df.agg(*aggs)
-    structs = []
-    for i, name in enumerate(names):
-        quartiles = (
-            [F.col(f"c{i}_q").getItem(j) for j in range(len(QUARTILES))]
-            if approx
-            else [F.lit(None).cast(T.DoubleType())] * len(QUARTILES)
-        )
-        structs.append(
-            F.struct(
-                F.lit(i).alias("position"),
-                F.lit(name).alias("column_name"),
-                F.col(f"c{i}_count").cast(T.LongType()).alias("count"),
-                F.col(f"c{i}_mean").cast(T.DoubleType()).alias("mean"),
-                F.col(f"c{i}_std").cast(T.DoubleType()).alias("std"),
-                F.col(f"c{i}_min").cast(T.DoubleType()).alias("min"),
-                *[q.cast(T.DoubleType()).alias(f"p{int(p * 100)}") for q, p in zip(quartiles, QUARTILES)],
-                F.col(f"c{i}_max").cast(T.DoubleType()).alias("max"),
-            )
-        )
-    return stats.select(F.inline(F.array(*structs)))
-
-
 def profile_describe(df: DataFrame, approx: bool = False) -> DataFrame:
     """Summary statistics of every numeric column, one row per column in table order.
 
     ``count, mean, std`` (sample), ``min, p25, p50, p75, max`` of the
     non-NULL values.  Exact quartiles interpolate linearly between the
-    neighbouring ranks and are computed by the distributed
-    ``exact_quantiles`` operator; with ``approx`` they are values of the
-    column whose rank is within n / 10000 of the target, from one pass.
+    neighbouring ranks and come, with the other figures, from the
+    distributed value counts of ``faremill.operators.quantiles`` (one read
+    of the table, no task holding a whole column).  With ``approx`` the
+    quartiles are values of the column whose rank is within n / 10000 of
+    the target, and everything comes from one aggregate pass.
     """
     return describe_columns(df, numeric_columns(df), approx)
 
 
 def describe_columns(df: DataFrame, names: list[str], approx: bool = False) -> DataFrame:
-    moments = _moments(df, names, approx)
-    if not approx:
-        found = exact_quantiles(df, names, list(QUARTILES))
-        wide = found.groupBy("column_name").agg(
-            *[
-                F.max(F.when(F.col("q_index") == F.lit(j), F.col("value"))).alias(f"p{int(p * 100)}")
-                for j, p in enumerate(QUARTILES)
+    """``column_name, count, mean, std, min, p25, p50, p75, max`` for the given columns, in order."""
+    spark = df.sparkSession
+    grid = column_grid(spark, names, 1).drop("q_index")
+    quartile_names = [f"p{int(p * 100)}" for p in QUARTILES]
+    if approx:
+        aggs = []
+        for i, name in enumerate(names):
+            x = _quoted(name).cast(T.DoubleType())
+            aggs += [
+                F.count(x).alias(f"c{i}_count"),
+                F.avg(x).alias(f"c{i}_mean"),
+                F.stddev_samp(x).alias(f"c{i}_std"),
+                F.min(x).alias(f"c{i}_min"),
+                F.max(x).alias(f"c{i}_max"),
+                F.percentile_approx(x, list(QUARTILES), APPROX_ACCURACY).alias(f"c{i}_q"),
             ]
+        structs = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                *[F.col(f"c{i}_{stat}").alias(stat) for stat in ("count", "mean", "std", "min", "max")],
+                *[F.col(f"c{i}_q").getItem(j).alias(n) for j, n in enumerate(quartile_names)],
+            )
+            for i, name in enumerate(names)
+        ]
+        stats = df.agg(*aggs).select(F.inline(F.array(*structs)))
+    else:
+        ranged = ranked_value_counts(df, names)
+        moments = moments_from_counts(ranged)
+        found = quantiles_from_counts(ranged, list(QUARTILES))
+        wide = found.groupBy("column_name").agg(
+            *[F.max(F.when(F.col("q_index") == F.lit(j), F.col("value"))).alias(n) for j, n in enumerate(quartile_names)]
         )
-        moments = moments.drop("p25", "p50", "p75").join(F.broadcast(wide), "column_name", "left")
-    return moments.orderBy("position").select("column_name", *DESCRIBE_COLUMNS)
+        stats = moments.join(wide, "column_name", "left")
+    described = grid.join(F.broadcast(stats), "column_name", "left")
+    return described.orderBy("position").select(
+        "column_name",
+        F.coalesce(F.col("count"), F.lit(0)).cast(T.LongType()).alias("count"),
+        *[F.col(c).cast(T.DoubleType()).alias(c) for c in DESCRIBE_COLUMNS[1:]],
+    )
 
 
 TRIP_ECONOMICS_COLUMNS = (

@@ -20,7 +20,10 @@ steps:
    join against the few target ranks, and interpolated as Spark's exact
    percentile does.
 
-No step holds more than one range partition of distinct values.
+No step holds more than one range partition of distinct values.  The
+same value counts also give each column's count, mean, standard
+deviation, minimum and maximum, so a full column summary reads the source
+once.
 """
 
 from __future__ import annotations
@@ -49,22 +52,53 @@ def _holds(rank: str):
     return F.col(f"t.{rank}").between(F.col("r.first_rank"), F.col("r.last_rank"))
 
 
-def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:
-    """``column_name, q_index, value`` for every column and probability.
+def ranked_value_counts(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Value counts range-partitioned by (column, value), with their partition fixed by a checkpoint.
 
-    ``value`` is the linearly interpolated quantile of the column's
-    non-NULL values (NULL when it has none), equal to Spark's exact
-    ``percentile``.  ``q_index`` is the position in ``probabilities``.
+    Columns: ``column_name, value, cnt, part``.  Every later step reads this
+    table instead of the source.
     """
-    spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
-    counts = value_counts(df, columns)
-    ranged = (
-        counts.repartitionByRange("column_name", "value")
+    ensure_checkpoint_dir(df.sparkSession)
+    return (
+        value_counts(df, columns)
+        .repartitionByRange("column_name", "value")
         .withColumn("part", F.spark_partition_id())
         .checkpoint(eager=True)
     )
 
+
+def moments_from_counts(ranged: DataFrame) -> DataFrame:
+    """``column_name, count, mean, std, min, max`` of each column from its value counts.
+
+    The sample standard deviation uses the two-pass form (squared distances
+    from the mean), which stays accurate where the one-pass sum of squares
+    cancels.  Columns without values are absent.
+    """
+    first = ranged.groupBy("column_name").agg(
+        F.sum("cnt").alias("count"),
+        (F.sum(F.col("value") * F.col("cnt")) / F.sum("cnt")).alias("mean"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    spread = (
+        ranged.join(F.broadcast(first.select("column_name", "count", "mean")), "column_name")
+        .groupBy("column_name")
+        .agg(
+            F.sum(F.col("cnt") * (F.col("value") - F.col("mean")) * (F.col("value") - F.col("mean"))).alias("ss"),
+        )
+    )
+    return first.join(spread, "column_name").select(
+        "column_name",
+        F.col("count").cast(T.LongType()).alias("count"),
+        "mean",
+        F.when(F.col("count") > 1, F.sqrt(F.col("ss") / (F.col("count") - F.lit(1)))).alias("std"),
+        "min",
+        "max",
+    )
+
+
+def quantiles_from_counts(ranged: DataFrame, probabilities: list[float]) -> DataFrame:
+    """``column_name, q_index, value`` from ``ranked_value_counts``; columns without values are absent."""
     part_totals = ranged.groupBy("column_name", "part").agg(F.sum("cnt").alias("part_cnt"))
     before = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy("column_name")
@@ -87,7 +121,9 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
     )
 
     sizes = part_offsets.select("column_name", "n").distinct()
-    probs = F.array(*[F.struct(F.lit(i).alias("q_index"), F.lit(float(p)).alias("q")) for i, p in enumerate(probabilities)])
+    probs = F.array(
+        *[F.struct(F.lit(i).alias("q_index"), F.lit(float(p)).alias("q")) for i, p in enumerate(probabilities)]
+    )
     targets = sizes.select("column_name", "n", F.inline(probs)).select(
         "column_name",
         "q_index",
@@ -103,11 +139,7 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
     r = ranked.alias("r")
     hits = r.join(
         t,
-        (F.col("r.column_name") == F.col("t.column_name"))
-        & (
-            F.col("t.lower").between(F.col("r.first_rank"), F.col("r.last_rank"))
-            | F.col("t.upper").between(F.col("r.first_rank"), F.col("r.last_rank"))
-        ),
+        (F.col("r.column_name") == F.col("t.column_name")) & (_holds("lower") | _holds("upper")),
     )
     picked = hits.groupBy(F.col("t.column_name").alias("column_name"), F.col("t.q_index").alias("q_index")).agg(
         F.first("t.position").alias("position"),
@@ -116,16 +148,34 @@ def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float
         F.max(F.when(_holds("lower"), F.col("r.value"))).alias("low_value"),
         F.max(F.when(_holds("upper"), F.col("r.value"))).alias("high_value"),
     )
-    value = F.when(
-        F.col("lower") == F.col("upper"), F.col("low_value")
-    ).otherwise(
+    value = F.when(F.col("lower") == F.col("upper"), F.col("low_value")).otherwise(
         (F.col("upper").cast(T.DoubleType()) - F.col("position")) * F.col("low_value")
         + (F.col("position") - F.col("lower").cast(T.DoubleType())) * F.col("high_value")
     )
-    found = picked.select("column_name", "q_index", value.alias("value"))
-
-    grid = spark.createDataFrame(
-        [(c, i) for c in columns for i in range(len(probabilities))],
-        T.StructType([T.StructField("column_name", T.StringType()), T.StructField("q_index", T.IntegerType())]),
+    return picked.select("column_name", "q_index", value.alias("value"))
+
+
+def column_grid(spark, columns: list[str], width: int) -> DataFrame:
+    """``column_name, position, q_index`` for every column (in order) and every index below ``width``."""
+    return spark.createDataFrame(
+        [(c, p, i) for p, c in enumerate(columns) for i in range(width)],
+        T.StructType(
+            [
+                T.StructField("column_name", T.StringType()),
+                T.StructField("position", T.IntegerType()),
+                T.StructField("q_index", T.IntegerType()),
+            ]
+        ),
     )
+
+
+def exact_quantiles(df: DataFrame, columns: list[str], probabilities: list[float]) -> DataFrame:
+    """``column_name, q_index, value`` for every column and probability.
+
+    ``value`` is the linearly interpolated quantile of the column's
+    non-NULL values (NULL when it has none), equal to Spark's exact
+    ``percentile``.  ``q_index`` is the position in ``probabilities``.
+    """
+    found = quantiles_from_counts(ranked_value_counts(df, columns), probabilities)
+    grid = column_grid(df.sparkSession, columns, len(probabilities)).drop("position")
     return grid.join(found, ["column_name", "q_index"], "left")

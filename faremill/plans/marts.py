@@ -9,6 +9,7 @@ shuffle, whatever the size of the month.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from faremill.operators.cleaning import CLEAN_TRIPS_CTES
 from faremill.operators.relational import (
@@ -19,6 +20,7 @@ from faremill.operators.relational import (
     revenue,
     trips,
 )
+from faremill.sources.storage import ensure_checkpoint_dir
 
 
 def _efficiency() -> list:
@@ -71,7 +73,7 @@ def rate_mart(clean: DataFrame) -> DataFrame:
 
 
 def build_all_marts(clean: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
-    """All five marts by name: hourly, daily, zone, payment, rate."""
+    """All five marts by name (hourly, daily, zone, payment, rate), as five separate plans."""
     return {
         "hourly": hourly_mart(clean),
         "daily": daily_mart(clean),
@@ -81,6 +83,64 @@ def build_all_marts(clean: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+# Group keys of each mart, in the order of the grouping sets below.
+_MART_GROUPS = {
+    "hourly": ["pickup_hour"],
+    "daily": ["pickup_date", "pickup_day_of_week"],
+    "zone": ["PULocationID"],
+    "payment": ["payment_type_label"],
+    "rate": ["ratecode_label"],
+}
+_ALL_KEYS = ["pickup_hour", "pickup_date", "pickup_day_of_week", "PULocationID", "payment_type_label", "ratecode_label"]
+_MART_MEASURES = {
+    "hourly": ["trips", "revenue", "avg_revenue", "avg_fare_per_mile", "avg_duration_per_mile", "avg_tip_rate"],
+    "daily": ["trips", "revenue", "avg_revenue"],
+    "zone": ["trips", "revenue", "avg_revenue", "avg_fare_per_mile", "avg_duration_per_mile", "avg_tip_rate"],
+    "payment": ["trips", "revenue", "avg_revenue", "avg_tip", "avg_tip_rate"],
+    "rate": ["trips", "revenue", "avg_revenue", "avg_fare_per_mile", "avg_duration_per_mile"],
+}
+
+
+def _grouping_id(keys: list[str]) -> int:
+    """Spark's grouping id of a grouping set: one bit per key left out, first key highest."""
+    gid = 0
+    for key in _ALL_KEYS:
+        gid = (gid << 1) | (0 if key in keys else 1)
+    return gid
+
+
+def marts_in_one_pass(clean: DataFrame, zones: DataFrame) -> dict[str, DataFrame]:
+    """All five marts from one scan of the clean trips.
+
+    One aggregate over five grouping sets: each row is expanded once per
+    set before the map-side partial aggregate, so the clean table is read
+    once and one small shuffle carries the partial results of every mart.
+    The combined result (a few hundred rows) is checkpointed into the
+    session's shared checkpoint folder and split into the marts, which are
+    then cheap to write one by one.
+    """
+    combined = clean.groupingSets(list(_MART_GROUPS.values()), *_ALL_KEYS).agg(
+        F.grouping_id().alias("__set"),
+        trips(),
+        revenue(),
+        avg_revenue(),
+        mean_of("fare_per_mile"),
+        mean_of("duration_per_mile"),
+        mean_of("tip_rate"),
+        mean_of("tip_amount", "avg_tip"),
+    )
+    ensure_checkpoint_dir(clean.sparkSession)
+    combined = combined.checkpoint(eager=True)
+    out = {}
+    for name, keys in _MART_GROUPS.items():
+        part = combined.filter(F.col("__set") == F.lit(_grouping_id(keys)))
+        if name == "zone":
+            part = non_null_keys(part, "PULocationID")
+        out[name] = part.select(*keys, *_MART_MEASURES[name])
+    out["zone"] = join_zone_names(out["zone"], zones)
+    return out
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the marts, used to test the Spark plans
 # ---------------------------------------------------------------------------

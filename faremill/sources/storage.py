@@ -72,11 +72,13 @@ def write_clean_table(clean: DataFrame, path: str, only_dates: bool = False) ->
 
     Rows are range-partitioned by pickup time first, so each write task
     holds a contiguous stretch of time and writes one or two date folders
-    instead of a file for every date.  By default the whole table is
+    instead of a file for every date.  A row hash ends the range key, so
+    many records sharing one pickup instant still spread over tasks.  By default the whole table is
     replaced; with ``only_dates`` only the date folders present in
     ``clean`` are replaced and all others are left untouched.
     """
-    laid_out = clean.repartitionByRange(PARTITION_COLUMN, "tpep_pickup_datetime")
+    spread = F.xxhash64(*[F.col(f"`{c}`") for c in clean.columns])
+    laid_out = clean.repartitionByRange(PARTITION_COLUMN, "tpep_pickup_datetime", spread)
     writer = laid_out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
     if only_dates:
         writer = writer.option("partitionOverwriteMode", "dynamic")
