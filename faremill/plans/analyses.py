@@ -212,10 +212,14 @@ def payment_share(clean: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def vendor_scorecard(clean: DataFrame) -> DataFrame:
-    """Trips and efficiency per meter vendor, busiest first, to 3 places."""
+def vendor_scorecard(clean: DataFrame, by_vendor: bool = False) -> DataFrame:
+    """Trips and efficiency per meter vendor, to 3 places.
+
+    Busiest vendor first, or in vendor id order with ``by_vendor``.
+    """
     grouped = non_null_keys(clean, "VendorID").groupBy("VendorID").agg(*scorecard())
-    return round_measures(grouped.orderBy(F.desc("trips"), F.asc("VendorID")), 3)
+    order = [F.asc("VendorID")] if by_vendor else [F.desc("trips"), F.asc("VendorID")]
+    return round_measures(grouped.orderBy(*order), 3)
 
 
 def rate_scorecard(clean: DataFrame) -> DataFrame:
@@ -450,6 +454,7 @@ FROM g ORDER BY trips DESC, {key}"""
 
 
 VENDOR_SCORECARD_SQL = _scorecard_sql("VendorID", "WHERE VendorID IS NOT NULL")
+VENDOR_SCORECARD_BY_ID_SQL = VENDOR_SCORECARD_SQL.replace("ORDER BY trips DESC, VendorID", "ORDER BY VendorID")
 RATE_SCORECARD_SQL = _scorecard_sql("ratecode_label")
 HOUR_SCORECARD_SQL = _scorecard_sql("pickup_hour")
 

@@ -14,6 +14,8 @@ minutes, 100 miles and 6 passengers.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from faremill.config import DEFAULT_CONFIG
@@ -33,6 +35,8 @@ from faremill.sources.tables import (
     table_path,
 )
 
+LOG = logging.getLogger("faremill.reports")
+
 
 def _raw(spark: SparkSession, data_dir: str, table: str = TRIP_TABLE) -> DataFrame:
     return read_trips(spark, table_path(data_dir, table))
@@ -92,7 +96,21 @@ def zone_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.raw_profile(_raw(spark, data_dir))
+    """Shape, types and non-NULL/NULL counts per column of the raw file; logs a five-row preview."""
+    raw = _raw(spark, data_dir)
+    for row in profile.preview(raw, 5).collect():
+        LOG.info("raw trip preview: %s", row)
+    return profile.raw_profile(raw)
+
+
+def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first five raw trip records in a defined order (all columns ascending, NULLs last)."""
+    return profile.preview(_raw(spark, data_dir), 5)
+
+
+def raw_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL values per column of the raw file, NaN counted as NULL, in file order."""
+    return profile.null_counts(_raw(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -253,6 +271,11 @@ def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.vendor_scorecard(_clean(spark, data_dir))
 
 
+def vendor_scorecard_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vendor scorecard in vendor id order."""
+    return analyses.vendor_scorecard(_clean(spark, data_dir), by_vendor=True)
+
+
 def rate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.rate_scorecard(_clean(spark, data_dir))
 
@@ -365,6 +388,16 @@ RAW_PROFILE_SQL = f"WITH {CLEAN_TRIPS_CTES}\n" + "\nUNION ALL ".join(
     for i, (name, kind) in enumerate(_RAW_FIELDS)
 )
 
+RAW_NULL_COUNTS_SQL = f"WITH {CLEAN_TRIPS_CTES}\n" + "\nUNION ALL ".join(
+    f"SELECT '{name}' AS column_name, count(*) - count({name}) AS null_count FROM raw" for name, _ in _RAW_FIELDS
+)
+
+RAW_PREVIEW_SQL = (
+    f"WITH {CLEAN_TRIPS_CTES}\nSELECT * FROM raw ORDER BY "
+    + ", ".join(f"{name} ASC NULLS LAST" for name, _ in _RAW_FIELDS)
+    + " LIMIT 5"
+)
+
 PROFILE_SHAPE_SQL = f"WITH {CLEAN_TRIPS_CTES}\nSELECT count(*) AS n_rows, {len(_CLEAN_FIELDS)} AS n_columns FROM clean"
 
 PROFILE_INFO_SQL = f"WITH {CLEAN_TRIPS_CTES}\n" + "\nUNION ALL ".join(
