@@ -63,13 +63,25 @@ def passenger_median(raw: DataFrame) -> float | None:
     return raw.agg(F.median("passenger_count").alias("m")).first()["m"]
 
 
-def imputed_columns(columns: list[str], median: float | None) -> list[Column]:
-    """Expressions that fill the missing values of the raw trip columns."""
+def median_subquery(raw: DataFrame) -> Column:
+    """The passenger median of ``raw`` as a scalar subquery, computed when the plan runs."""
+    return raw.agg(F.median("passenger_count")).scalar()
+
+
+def imputed_columns(columns: list[str], median: float | Column | None) -> list[Column]:
+    """Expressions that fill the missing values of the raw trip columns.
+
+    ``median`` is the passenger count to fill in: a number, a scalar
+    column (such as ``median_subquery``), or None to leave missing counts
+    missing.
+    """
     fills: dict[str, Column] = {
         "RatecodeID": F.coalesce(F.col("RatecodeID"), F.lit(MISSING_RATECODE)),
         "store_and_fwd_flag": F.coalesce(F.col("store_and_fwd_flag"), F.lit(MISSING_STORE_FLAG)),
     }
-    if median is not None:
+    if isinstance(median, Column):
+        fills["passenger_count"] = F.coalesce(F.col("passenger_count"), median.cast(T.DoubleType()))
+    elif median is not None:
         fills["passenger_count"] = F.coalesce(
             F.col("passenger_count"), F.lit(float(median)).cast(T.DoubleType())
         )
@@ -78,25 +90,25 @@ def imputed_columns(columns: list[str], median: float | None) -> list[Column]:
     return [fills[c].alias(c) if c in fills else F.col(c) for c in columns]
 
 
-def impute_missing(raw: DataFrame, median: float | None = None) -> DataFrame:
+def impute_missing(raw: DataFrame, median: float | Column | None = None) -> DataFrame:
     """Fill missing passenger counts, rate codes, store flags and fees.
 
-    ``median`` defaults to the passenger median of ``raw`` itself.  Every
-    other value, invalid ones included, is left as it is, and
-    ``total_amount`` is not recomputed.
+    ``median`` defaults to the passenger median of ``raw`` itself, as a
+    scalar subquery of the same plan.  Every other value, invalid ones
+    included, is left as it is, and ``total_amount`` is not recomputed.
     """
     if median is None:
-        median = passenger_median(raw)
+        median = median_subquery(raw)
     return raw.select(*imputed_columns(raw.columns, median))
 
 
-def null_audit(raw: DataFrame, median: float | None = None) -> DataFrame:
+def null_audit(raw: DataFrame, median: float | Column | None = None) -> DataFrame:
     """NULL cells of the whole table before and after ``impute_missing``.
 
     One aggregate pass counts both, over every column and every row.
     """
     if median is None:
-        median = passenger_median(raw)
+        median = median_subquery(raw)
     after = imputed_columns(raw.columns, median)
     before_terms = [F.count_if(F.col(c).isNull()) for c in raw.columns]
     after_terms = [F.count_if(e.isNull()) for e in after]
@@ -233,7 +245,9 @@ def cleaning_funnel(derived: DataFrame, config: CleaningConfig = DEFAULT_CONFIG)
     return funnel_from_counts(derived.agg(*funnel_counts(config)), config)
 
 
-def cleaning_audit(raw: DataFrame, median: float | None, config: CleaningConfig = DEFAULT_CONFIG) -> DataFrame:
+def cleaning_audit(
+    raw: DataFrame, median: float | Column | None, config: CleaningConfig = DEFAULT_CONFIG
+) -> DataFrame:
     """One row with the null audit and the funnel counts, from a single pass over raw trips.
 
     Columns: ``nulls_before, nulls_after, n, removed_1`` .. ``removed_5``.
@@ -343,7 +357,7 @@ def assert_quality(trips: DataFrame, config: CleaningConfig = DEFAULT_CONFIG) ->
 # ---------------------------------------------------------------------------
 
 
-def derive_trip_features(raw: DataFrame, median: float | None = None) -> DataFrame:
+def derive_trip_features(raw: DataFrame, median: float | Column | None = None) -> DataFrame:
     """Imputed raw trips with the derived fields, invalid rows included."""
     return derive_features(impute_missing(raw, median))
 
@@ -351,7 +365,7 @@ def derive_trip_features(raw: DataFrame, median: float | None = None) -> DataFra
 def clean_trips(
     raw: DataFrame,
     config: CleaningConfig = DEFAULT_CONFIG,
-    median: float | None = None,
+    median: float | Column | None = None,
 ) -> DataFrame:
     """Clean trips: impute, validate, deduplicate, then derive.
 
@@ -365,7 +379,9 @@ def clean_trips(
     return derive_features(dedup_exact(valid))
 
 
-def valid_trips(raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, median: float | None = None) -> DataFrame:
+def valid_trips(
+    raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, median: float | Column | None = None
+) -> DataFrame:
     """Derived trips that pass every validity rule, repeats kept."""
     return filter_valid(derive_trip_features(raw, median), config)
 
@@ -384,6 +400,7 @@ __all__ = [
     "duplicate_report",
     "filter_valid",
     "impute_missing",
+    "median_subquery",
     "null_audit",
     "passenger_median",
     "quality_check_report",
