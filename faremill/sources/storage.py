@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from faremill.schema import DERIVED_COLUMNS, MART_KEYS, MART_SCHEMAS, RAW_TRIP_SCHEMA
-from faremill.sources.tables import conform_trips
 
 PARTITION_COLUMN = "pickup_date"
 
@@ -73,12 +72,16 @@ def write_clean_table(clean: DataFrame, path: str, only_dates: bool = False) ->
     Rows are range-partitioned by pickup time first, so each write task
     holds a contiguous stretch of time and writes one or two date folders
     instead of a file for every date.  A row hash ends the range key, so
-    many records sharing one pickup instant still spread over tasks.  By default the whole table is
+    many records sharing one pickup instant still spread over tasks.  Rows
+    are sorted by pickup time within each task, so every Parquet row group
+    covers a narrow time range and time filters skip row groups.  By default the whole table is
     replaced; with ``only_dates`` only the date folders present in
     ``clean`` are replaced and all others are left untouched.
     """
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in clean.columns])
-    laid_out = clean.repartitionByRange(PARTITION_COLUMN, "tpep_pickup_datetime", spread)
+    laid_out = clean.repartitionByRange(PARTITION_COLUMN, "tpep_pickup_datetime", spread).sortWithinPartitions(
+        PARTITION_COLUMN, "tpep_pickup_datetime"
+    )
     writer = laid_out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
     if only_dates:
         writer = writer.option("partitionOverwriteMode", "dynamic")
@@ -93,11 +96,19 @@ def clear_date_partition(spark: SparkSession, schema: T.StructType, path: str, d
 
 
 def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
-    """Read the stored clean table back in its column order."""
+    """Read the stored clean table back in its column order.
+
+    The stored rows are already conformed (declared types, no NaN), so the
+    columns are read as they are: filters on any of them reach the Parquet
+    scan, and filters on ``pickup_date`` prune date folders.
+    """
     df = spark.read.parquet(path)
+    declared = [f.name for f in RAW_TRIP_SCHEMA.fields]
+    missing = [c for c in declared + list(DERIVED_COLUMNS) if c not in df.columns]
+    if missing:
+        raise ValueError(f"clean table lacks columns: {missing}")
     df = df.withColumn(PARTITION_COLUMN, F.col(PARTITION_COLUMN).cast(T.DateType()))
-    conformed = conform_trips(df)
-    return conformed.select(*clean_column_order(conformed.columns))
+    return df.select(*[F.col(f"`{c}`") for c in clean_column_order(df.columns)])
 
 
 def mart_folder(root: str, mart: str) -> str:

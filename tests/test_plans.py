@@ -6,8 +6,11 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
-from faremill.plans import reports
+from faremill.plans import jobs, reports
+from faremill.sources.storage import read_clean_table
+from faremill.sources.tables import table_path
 
 
 def plan_text(df) -> str:
@@ -62,3 +65,15 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir):
     assert [r[:3] for r in base] == [r[:3] for r in other]
     for a, b in zip(base, other):
         assert a[3] == pytest.approx(b[3], rel=1e-12) and a[4] == pytest.approx(b[4], rel=1e-12)
+
+
+def test_stored_clean_table_prunes_dates_and_pushes_filters(spark, tiny_dir, tmp_path):
+    out = str(tmp_path / "clean")
+    jobs.clean_month(spark, table_path(tiny_dir, "trip_records"), out)
+    df = read_clean_table(spark, out).filter(
+        (F.col("pickup_date") == F.lit("2025-01-07").cast("date")) & (F.col("trip_distance") >= 1.0)
+    )
+    text = plan_text(df)
+    assert "PartitionFilters: [isnotnull(pickup_date" in text
+    assert "GreaterThanOrEqual(trip_distance,1.0)" in text
+    assert df.count() == df.filter("pickup_date = date'2025-01-07'").count() > 0
