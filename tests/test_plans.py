@@ -8,7 +8,9 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from faremill.operators.relational import join_zone_names
 from faremill.plans import jobs, reports
+from faremill.plans.marts import zone_measures
 from faremill.sources.storage import read_clean_table
 from faremill.sources.tables import table_path
 
@@ -77,3 +79,19 @@ def test_stored_clean_table_prunes_dates_and_pushes_filters(spark, tiny_dir, tmp
     assert "PartitionFilters: [isnotnull(pickup_date" in text
     assert "GreaterThanOrEqual(trip_distance,1.0)" in text
     assert df.count() == df.filter("pickup_date = date'2025-01-07'").count() > 0
+
+
+def test_zone_join_falls_back_to_a_shuffle_join_when_the_lookup_is_large(spark, tiny_dir):
+    clean = reports._clean(spark, tiny_dir)
+    zones = reports._zones(spark, tiny_dir)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        shuffled = join_zone_names(zone_measures(clean), zones, max_broadcast_rows=10)
+        text = plan_text(shuffled)
+        assert "BroadcastHashJoin" not in text and "BroadcastExchange" not in text
+        got = sorted(tuple(r) for r in shuffled.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    broadcast = sorted(tuple(r) for r in join_zone_names(zone_measures(clean), zones).collect())
+    assert got == broadcast
