@@ -38,16 +38,19 @@ from faremill.sources.tables import (
 LOG = logging.getLogger("faremill.reports")
 
 
-def _raw(spark: SparkSession, data_dir: str, table: str = TRIP_TABLE) -> DataFrame:
+def raw_trips(spark: SparkSession, data_dir: str, table: str = TRIP_TABLE) -> DataFrame:
+    """The folder's raw trip records (or its re-publication), conformed to the declared schema."""
     return read_trips(spark, table_path(data_dir, table))
 
 
-def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's zone lookup with missing-value markers as NULL."""
     return read_zones(spark, table_path(data_dir, ZONE_TABLE))
 
 
-def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.clean_trips(_raw(spark, data_dir), DEFAULT_CONFIG)
+def clean_trips_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's clean trips as a lazy plan from the raw records (nothing is written)."""
+    return cleaning.clean_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
 
 
 # ---------------------------------------------------------------------------
@@ -56,48 +59,48 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.impute_missing(_raw(spark, data_dir))
+    return cleaning.impute_missing(raw_trips(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.null_audit(_raw(spark, data_dir))
+    return cleaning.null_audit(raw_trips(spark, data_dir))
 
 
 def derive_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.derive_trip_features(_raw(spark, data_dir))
+    return cleaning.derive_trip_features(raw_trips(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    derived = cleaning.derive_trip_features(_raw(spark, data_dir))
+    derived = cleaning.derive_trip_features(raw_trips(spark, data_dir))
     return cleaning.cleaning_funnel(derived, DEFAULT_CONFIG)
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = cleaning.valid_trips(_raw(spark, data_dir), DEFAULT_CONFIG)
+    valid = cleaning.valid_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
     return cleaning.dedup_exact(valid)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = cleaning.valid_trips(_raw(spark, data_dir), DEFAULT_CONFIG)
+    valid = cleaning.valid_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
     return cleaning.duplicate_report(valid)
 
 
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    derived = cleaning.derive_trip_features(_raw(spark, data_dir))
+    derived = cleaning.derive_trip_features(raw_trips(spark, data_dir))
     return cleaning.quality_check_report(derived, DEFAULT_CONFIG)
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _zones(spark, data_dir)
+    return zone_lookup(spark, data_dir)
 
 
 def zone_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    return join_zone_names(_clean(spark, data_dir), _zones(spark, data_dir))
+    return join_zone_names(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shape, types and non-NULL/NULL counts per column of the raw file; logs a five-row preview."""
-    raw = _raw(spark, data_dir)
+    raw = raw_trips(spark, data_dir)
     for row in profile.preview(raw, 5).collect():
         LOG.info("raw trip preview: %s", row)
     return profile.raw_profile(raw)
@@ -105,12 +108,12 @@ def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five raw trip records in a defined order (all columns ascending, NULLs last)."""
-    return profile.preview(_raw(spark, data_dir), 5)
+    return profile.preview(raw_trips(spark, data_dir), 5)
 
 
 def raw_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL values per column of the raw file, NaN counted as NULL, in file order."""
-    return profile.null_counts(_raw(spark, data_dir))
+    return profile.null_counts(raw_trips(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -136,12 +139,12 @@ def clean_trips_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     out = shared_scratch_dir(spark)
-    return jobs.build_marts(spark, _clean(spark, data_dir), _zones(spark, data_dir), f"{out}/marts")
+    return jobs.build_marts(spark, clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), f"{out}/marts")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     out = shared_scratch_dir(spark)
-    jobs.build_marts(spark, _clean(spark, data_dir), _zones(spark, data_dir), f"{out}/marts").collect()
+    jobs.build_marts(spark, clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), f"{out}/marts").collect()
     return jobs.refresh_dashboard(spark, f"{out}/marts")
 
 
@@ -162,23 +165,23 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.hourly_mart(_clean(spark, data_dir))
+    return marts.hourly_mart(clean_trips_plan(spark, data_dir))
 
 
 def mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.daily_mart(_clean(spark, data_dir))
+    return marts.daily_mart(clean_trips_plan(spark, data_dir))
 
 
 def mart_zone(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.zone_mart(_clean(spark, data_dir), _zones(spark, data_dir))
+    return marts.zone_mart(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
 
 
 def mart_payment(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.payment_mart(_clean(spark, data_dir))
+    return marts.payment_mart(clean_trips_plan(spark, data_dir))
 
 
 def mart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.rate_mart(_clean(spark, data_dir))
+    return marts.rate_mart(clean_trips_plan(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -220,106 +223,106 @@ def dash_top_zones_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.hourly_demand(_clean(spark, data_dir))
+    return analyses.hourly_demand(clean_trips_plan(spark, data_dir))
 
 
 def hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.hourly_analysis(_clean(spark, data_dir))
+    return analyses.hourly_analysis(clean_trips_plan(spark, data_dir))
 
 
 def hourly_revenue_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.hourly_revenue_per_trip(_clean(spark, data_dir))
+    return analyses.hourly_revenue_per_trip(clean_trips_plan(spark, data_dir))
 
 
 def weekday_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.weekday_analysis(_clean(spark, data_dir))
+    return analyses.weekday_analysis(clean_trips_plan(spark, data_dir))
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.daily_trip_counts(_clean(spark, data_dir))
+    return analyses.daily_trip_counts(clean_trips_plan(spark, data_dir))
 
 
 def weekday_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.weekday_daily_average(_clean(spark, data_dir))
+    return analyses.weekday_daily_average(clean_trips_plan(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.weekday_hour_demand(_clean(spark, data_dir))
+    return analyses.weekday_hour_demand(clean_trips_plan(spark, data_dir))
 
 
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.weekday_hour_pivot(_clean(spark, data_dir))
+    return analyses.weekday_hour_pivot(clean_trips_plan(spark, data_dir))
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.payment_analysis(_clean(spark, data_dir))
+    return analyses.payment_analysis(clean_trips_plan(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.payment_mix(_clean(spark, data_dir))
+    return analyses.payment_mix(clean_trips_plan(spark, data_dir))
 
 
 def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.payment_share(_clean(spark, data_dir))
+    return analyses.payment_share(clean_trips_plan(spark, data_dir))
 
 
 def hour_inefficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.hour_inefficiency(_clean(spark, data_dir))
+    return analyses.hour_inefficiency(clean_trips_plan(spark, data_dir))
 
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.vendor_scorecard(_clean(spark, data_dir))
+    return analyses.vendor_scorecard(clean_trips_plan(spark, data_dir))
 
 
 def vendor_scorecard_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vendor scorecard in vendor id order."""
-    return analyses.vendor_scorecard(_clean(spark, data_dir), by_vendor=True)
+    return analyses.vendor_scorecard(clean_trips_plan(spark, data_dir), by_vendor=True)
 
 
 def rate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.rate_scorecard(_clean(spark, data_dir))
+    return analyses.rate_scorecard(clean_trips_plan(spark, data_dir))
 
 
 def hour_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.hour_scorecard(_clean(spark, data_dir))
+    return analyses.hour_scorecard(clean_trips_plan(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_pickup_zones(_clean(spark, data_dir), k=15)
+    return analyses.top_pickup_zones(clean_trips_plan(spark, data_dir), k=15)
 
 
 def top_pickup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_pickup_labels(_clean(spark, data_dir), k=15)
+    return analyses.top_pickup_labels(clean_trips_plan(spark, data_dir), k=15)
 
 
 def top_pickup_zones_named(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_pickup_zones_named(_clean(spark, data_dir), _zones(spark, data_dir), k=15)
+    return analyses.top_pickup_zones_named(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), k=15)
 
 
 def top_pickup_zones_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.top_pickup_zones_revenue(_clean(spark, data_dir), _zones(spark, data_dir), k=15)
+    return analyses.top_pickup_zones_revenue(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), k=15)
 
 
 def slowest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.slowest_zones(_clean(spark, data_dir), min_trips=1000, k=15)
+    return analyses.slowest_zones(clean_trips_plan(spark, data_dir), min_trips=1000, k=15)
 
 
 def slowest_zones_min_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.slowest_zones_min_distance(
-        _clean(spark, data_dir), _zones(spark, data_dir), min_miles=1.0, min_trips=1000, k=15
+        clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), min_miles=1.0, min_trips=1000, k=15
     )
 
 
 def zone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.zone_scorecard(_clean(spark, data_dir), _zones(spark, data_dir), min_trips=5000, k=15)
+    return analyses.zone_scorecard(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), min_trips=5000, k=15)
 
 
 def profitable_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.profitable_patterns(_clean(spark, data_dir), min_trips=1000, k=15)
+    return analyses.profitable_patterns(clean_trips_plan(spark, data_dir), min_trips=1000, k=15)
 
 
 def capacity_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.capacity_priority(_clean(spark, data_dir), _zones(spark, data_dir), min_trips=1000, k=20)
+    return analyses.capacity_priority(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), min_trips=1000, k=20)
 
 
 # ---------------------------------------------------------------------------
@@ -328,40 +331,40 @@ def capacity_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_shape(_clean(spark, data_dir))
+    return profile.profile_shape(clean_trips_plan(spark, data_dir))
 
 
 def profile_info(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_info(_clean(spark, data_dir))
+    return profile.profile_info(clean_trips_plan(spark, data_dir))
 
 
 def profile_top_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_top_nulls(_clean(spark, data_dir), k=15)
+    return profile.profile_top_nulls(clean_trips_plan(spark, data_dir), k=15)
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_describe(_clean(spark, data_dir))
+    return profile.profile_describe(clean_trips_plan(spark, data_dir))
 
 
 def profile_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.profile_describe(_clean(spark, data_dir), approx=True)
+    return profile.profile_describe(clean_trips_plan(spark, data_dir), approx=True)
 
 
 def profile_trip_economics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.trip_economics(_clean(spark, data_dir))
+    return profile.trip_economics(clean_trips_plan(spark, data_dir))
 
 
 def trip_economics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.trip_economics(_clean(spark, data_dir), approx=True)
+    return profile.trip_economics(clean_trips_plan(spark, data_dir), approx=True)
 
 
 def sample_distance_fare(spark: SparkSession, data_dir: str) -> DataFrame:
-    clean = _clean(spark, data_dir)
+    clean = clean_trips_plan(spark, data_dir)
     return profile.sample_rows(clean, k=100_000, seed=42).select("trip_distance", "fare_amount")
 
 
 def columns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.columns_matching(_clean(spark, data_dir), "vendor")
+    return profile.columns_matching(clean_trips_plan(spark, data_dir), "vendor")
 
 
 # ---------------------------------------------------------------------------

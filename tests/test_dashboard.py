@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from faremill.plans import dashboard, marts
-from faremill.plans.reports import _clean, _zones
+from faremill.plans.reports import clean_trips_plan, zone_lookup
 from faremill.schema import MART_SCHEMAS
 
 
@@ -43,10 +43,10 @@ def test_top_zones_limit(zone_mart):
 
 
 def test_marts_share_totals(spark, small_dir):
-    clean = _clean(spark, small_dir)
+    clean = clean_trips_plan(spark, small_dir)
     totals = clean.agg({"total_amount": "sum", "*": "count"}).first()
     n, revenue = totals["count(1)"], totals["sum(total_amount)"]
-    built = marts.build_all_marts(clean, _zones(spark, small_dir))
+    built = marts.build_all_marts(clean, zone_lookup(spark, small_dir))
     null_zone = clean.filter("PULocationID IS NULL")
     for name, df in built.items():
         sums = df.agg({"trips": "sum", "revenue": "sum"}).first()

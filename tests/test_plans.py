@@ -82,8 +82,8 @@ def test_stored_clean_table_prunes_dates_and_pushes_filters(spark, tiny_dir, tmp
 
 
 def test_zone_join_falls_back_to_a_shuffle_join_when_the_lookup_is_large(spark, tiny_dir):
-    clean = reports._clean(spark, tiny_dir)
-    zones = reports._zones(spark, tiny_dir)
+    clean = reports.clean_trips_plan(spark, tiny_dir)
+    zones = reports.zone_lookup(spark, tiny_dir)
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -22,7 +22,7 @@ def _rank_ok(sorted_values, value, q, tol):
 
 
 def test_approx_describe_quartiles_within_bound(spark, small_dir):
-    clean = reports._clean(spark, small_dir).cache()
+    clean = reports.clean_trips_plan(spark, small_dir).cache()
     exact = {r.column_name: r for r in profile.profile_describe(clean).collect()}
     approx = {r.column_name: r for r in profile.profile_describe(clean, approx=True).collect()}
     assert list(exact) == list(approx)
@@ -38,7 +38,7 @@ def test_approx_describe_quartiles_within_bound(spark, small_dir):
 
 
 def test_trip_economics_rows(spark, tiny_dir):
-    got = profile.trip_economics(reports._clean(spark, tiny_dir)).collect()
+    got = profile.trip_economics(reports.clean_trips_plan(spark, tiny_dir)).collect()
     assert [r.statistic for r in got] == ["count", "mean", "std", "min", "25%", "50%", "75%", "max"]
     assert got[0].trip_distance == got[0].fare_amount
 
@@ -54,7 +54,7 @@ def test_describe_small_counts(spark):
 
 
 def test_sample_is_exact_repeatable_and_the_smallest_keys(spark, tiny_dir):
-    clean = reports._clean(spark, tiny_dir).cache()
+    clean = reports.clean_trips_plan(spark, tiny_dir).cache()
     n = clean.count()
     k = n // 3
     first = profile.sample_rows(clean, k, seed=42).collect()
@@ -74,14 +74,14 @@ def test_sample_is_exact_repeatable_and_the_smallest_keys(spark, tiny_dir):
 
 
 def test_columns_matching_ignores_case(spark, tiny_dir):
-    clean = reports._clean(spark, tiny_dir)
+    clean = reports.clean_trips_plan(spark, tiny_dir)
     assert profile.columns_matching(clean, "vendor").columns == ["VendorID"]
     assert profile.columns_matching(clean, "HOUR").columns == ["pickup_hour"]
     assert profile.columns_matching(clean, "per_mi").columns == ["fare_per_mile", "fare_per_minute", "duration_per_mile"]
 
 
 def test_top_nulls_and_preview(spark, tiny_dir):
-    raw = reports._raw(spark, tiny_dir)
+    raw = reports.raw_trips(spark, tiny_dir)
     top = profile.profile_top_nulls(raw, k=3).collect()
     assert len(top) == 3 and top[0].null_count >= top[1].null_count >= top[2].null_count
     assert profile.preview(raw).count() == 5
