@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from faremill.plans import dashboard, marts
+from faremill.plans import analyses, dashboard, marts
 from faremill.plans.reports import clean_trips_plan, zone_lookup
 from faremill.schema import MART_SCHEMAS
 
@@ -57,3 +57,18 @@ def test_marts_share_totals(spark, small_dir):
         assert sums["sum(trips)"] == expect_n, name
         if name != "zone":
             assert sums["sum(revenue)"] == pytest.approx(revenue, rel=1e-12), name
+
+
+def test_analysis_counts_sum_to_clean_rows(spark, small_dir):
+    clean = clean_trips_plan(spark, small_dir).cache()
+    n = clean.count()
+    pivot = analyses.weekday_hour_pivot(clean).collect()
+    assert [r.pickup_day_of_week for r in pivot] == [
+        "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
+    assert sum(v for r in pivot for v in list(r)[1:] if v is not None) == n
+    assert sum(r.trip_count for r in analyses.hourly_demand(clean).collect()) == n
+    assert sum(r.trip_count for r in analyses.weekday_hour_demand(clean).collect()) == n
+    assert sum(r.daily_trips for r in analyses.daily_trip_counts(clean).collect()) == n
+    shares = analyses.payment_share(clean).collect()
+    assert sum(r.trip_share_pct for r in shares) == pytest.approx(100.0, abs=0.01 * len(shares))
+    clean.unpersist()
