@@ -6,8 +6,9 @@ import datetime as dt
 
 import pytest
 
-from faremill.functions.rounding import round_half_even
+from faremill.functions.rounding import round_half_even, round_measures
 from faremill.operators.cleaning import derive_trip_features
+from faremill.plans.analyses import sort_by_weekday
 from tests.rows import trip, trips_df
 
 
@@ -140,3 +141,17 @@ def test_round_half_even_after_scaling(spark):
     got = [r[0] for r in df.select(round_half_even("x", 2)).collect()]
     assert got[:4] == [1.01, 2.35, 0.12, -0.12]
     assert got[4] is None
+
+
+def test_round_measures_rounds_only_doubles(spark):
+    df = spark.createDataFrame([(1, 2.345, "x", 7)], "a int, b double, c string, d bigint")
+    (r,) = round_measures(df, 2).collect()
+    assert tuple(r) == (1, 2.35, "x", 7)
+    assert round_measures(df, 2).dtypes == df.dtypes
+
+
+def test_sort_by_weekday_is_monday_first(spark):
+    names = ["Sunday", "Wednesday", "Monday", "Saturday", "Friday", "Tuesday", "Thursday"]
+    df = spark.createDataFrame([(n,) for n in names], "pickup_day_of_week string")
+    got = [r[0] for r in sort_by_weekday(df).collect()]
+    assert got == ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
