@@ -1,9 +1,12 @@
 """Table profiles: shape, column types, NULL counts, summary statistics, sampling.
 
-Each profile is computed on the cluster as one aggregate pass and returned
-as a small DataFrame: the per-column figures are gathered into an array of
-structs in that single aggregate row and exploded with ``inline``, so no
-trip row ever reaches the Spark driver.
+Profiles are computed on the cluster and returned as small DataFrames; no
+trip row reaches the Spark driver.  Shape, types, NULL counts and the
+approximate statistics are one aggregate pass whose per-column figures are
+gathered into an array of structs and exploded with ``inline``.  Exact
+statistics come from distributed per-column value counts
+(``faremill.operators.quantiles``), and the sample takes one counting pass
+before its final top-k.
 """
 
 from __future__ import annotations
