@@ -87,7 +87,7 @@ def imputed_columns(columns: list[str], median: float | Column | None) -> list[C
         )
     for fee in FEE_COLUMNS:
         fills[fee] = F.coalesce(F.col(fee), F.lit(0.0))
-    return [fills[c].alias(c) if c in fills else F.col(c) for c in columns]
+    return [fills[c].alias(c) if c in fills else F.col(f"`{c}`") for c in columns]
 
 
 def impute_missing(raw: DataFrame, median: float | Column | None = None) -> DataFrame:
@@ -110,7 +110,7 @@ def null_audit(raw: DataFrame, median: float | Column | None = None) -> DataFram
     if median is None:
         median = median_subquery(raw)
     after = imputed_columns(raw.columns, median)
-    before_terms = [F.count_if(F.col(c).isNull()) for c in raw.columns]
+    before_terms = [F.count_if(F.col(f"`{c}`").isNull()) for c in raw.columns]
     after_terms = [F.count_if(e.isNull()) for e in after]
     return raw.agg(
         sum(before_terms[1:], before_terms[0]).cast(T.LongType()).alias("nulls_before"),
@@ -282,7 +282,7 @@ def dedup_exact(trips: DataFrame) -> DataFrame:
 
 def duplicate_report(valid: DataFrame) -> DataFrame:
     """``rows_in, rows_removed, rows_out`` of exact deduplication of ``valid``."""
-    groups = valid.groupBy(*valid.columns).agg(F.count(F.lit(1)).alias("copies"))
+    groups = valid.groupBy(*[F.col(f"`{c}`") for c in valid.columns]).agg(F.count(F.lit(1)).alias("copies"))
     return groups.agg(
         F.coalesce(F.sum("copies"), F.lit(0)).cast(T.LongType()).alias("rows_in"),
         F.count(F.lit(1)).cast(T.LongType()).alias("distinct_rows"),

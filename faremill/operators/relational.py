@@ -104,4 +104,4 @@ def join_zone_names(
     )
     lookup = sized_zones(lookup, max_broadcast_rows)
     joined = df.join(lookup, df[key] == lookup["__zone_id"], "left")
-    return joined.select(*[df[c] for c in df.columns], lookup["Zone"], lookup["Borough"])
+    return joined.select(*[df[f"`{c}`"] for c in df.columns], lookup["Zone"], lookup["Borough"])

@@ -52,7 +52,7 @@ def conform_trips(df: DataFrame) -> DataFrame:
             column = _nan_to_null(column)
         declared.append(column.alias(field.name))
     declared_names = {f.name for f in RAW_TRIP_SCHEMA.fields}
-    extra = [F.col(c) for c in df.columns if c not in declared_names]
+    extra = [F.col(f"`{c}`") for c in df.columns if c not in declared_names]
     return df.select(*declared, *extra)
 
 

@@ -181,3 +181,15 @@ def test_quality_passes_on_empty_and_clean(spark):
     assert all(r.passed for r in cleaning.quality_check_report(derived).collect())
     clean = cleaning.clean_trips(trips_df(spark, [trip(), trip(trip_distance=-3.0)]))
     cleaning.assert_quality(clean)
+
+
+def test_pass_through_columns_with_odd_names(spark):
+    raw = trips_df(spark, [trip(), trip(), trip(VendorID=2)])
+    raw = raw.withColumn("note.v1", F.lit("a")).withColumn("batch id", F.lit(1))
+    clean = cleaning.clean_trips(raw)
+    assert clean.count() == 2
+    assert "note.v1" in clean.columns and "batch id" in clean.columns
+    report = cleaning.duplicate_report(cleaning.valid_trips(raw)).first()
+    assert (report.rows_in, report.rows_removed) == (3, 1)
+    (audit,) = cleaning.null_audit(raw).collect()
+    assert audit.nulls_before == 0
