@@ -24,8 +24,9 @@ from faremill.operators.quantiles import (
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteType, T.FloatType)
 
-# Accuracy of the approximate quartiles: the rank error is at most n / accuracy.
-APPROX_ACCURACY = 10_000
+# Accuracy of the approximate quartiles: the rank error is at most n / accuracy,
+# here 0.1 % of the rows, ten times inside a 1 % rank tolerance.
+APPROX_ACCURACY = 1_000
 
 
 def _quoted(name: str) -> Column:
@@ -108,7 +109,7 @@ def profile_describe(df: DataFrame, approx: bool = False) -> DataFrame:
     neighbouring ranks and come, with the other figures, from the
     distributed value counts of ``faremill.operators.quantiles`` (one read
     of the table, no task holding a whole column).  With ``approx`` the
-    quartiles are values of the column whose rank is within n / 10000 of
+    quartiles are values of the column whose rank is within n / 1000 of
     the target, and everything comes from one aggregate pass.
     """
     return describe_columns(df, numeric_columns(df), approx)
