@@ -193,3 +193,18 @@ def test_pass_through_columns_with_odd_names(spark):
     assert (report.rows_in, report.rows_removed) == (3, 1)
     (audit,) = cleaning.null_audit(raw).collect()
     assert audit.nulls_before == 0
+
+
+def test_hot_group_of_copies_collapses(spark):
+    # Made-up month: a third of 9,000 rows are copies of one record, spread over 12 partitions.
+    distinct = [trip(tpep_pickup_datetime=dt.datetime(2025, 1, 1 + i % 28, i % 24, i % 60),
+                     tpep_dropoff_datetime=dt.datetime(2025, 1, 1 + i % 28, i % 24, i % 60) + dt.timedelta(minutes=9),
+                     fare_amount=10.0 + i % 97)
+                for i in range(6000)]
+    hot = [trip()] * 3000
+    raw = trips_df(spark, distinct + hot).repartition(12)
+    clean = cleaning.clean_trips(raw)
+    expected = len({tuple(r) for r in distinct} | {trip()})
+    assert clean.count() == expected
+    report = cleaning.duplicate_report(cleaning.valid_trips(raw)).first()
+    assert report.rows_out == expected and report.rows_in == 9000
