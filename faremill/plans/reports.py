@@ -59,42 +59,51 @@ def clean_trips_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw trips with missing passenger counts, rate codes, store flags and fees filled; every row kept."""
     return cleaning.impute_missing(raw_trips(spark, data_dir))
 
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL cells of the raw table before and after filling (one row)."""
     return cleaning.null_audit(raw_trips(spark, data_dir))
 
 
 def derive_trip_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filled raw trips with the thirteen derived fields, invalid rows included."""
     return cleaning.derive_trip_features(raw_trips(spark, data_dir))
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows removed by each validity rule, each row charged to the first rule it fails."""
     derived = cleaning.derive_trip_features(raw_trips(spark, data_dir))
     return cleaning.cleaning_funnel(derived, DEFAULT_CONFIG)
 
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid trips with exact repeats removed (the clean rows)."""
     valid = cleaning.valid_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
     return cleaning.dedup_exact(valid)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid rows, repeats removed and distinct rows (one row)."""
     valid = cleaning.valid_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
     return cleaning.duplicate_report(valid)
 
 
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violations of each quality rule among all derived trips, invalid ones included."""
     derived = cleaning.derive_trip_features(raw_trips(spark, data_dir))
     return cleaning.quality_check_report(derived, DEFAULT_CONFIG)
 
 
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone lookup with ``N/A`` and empty text as NULL."""
     return zone_lookup(spark, data_dir)
 
 
 def zone_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips with the pickup zone's name and borough (NULL when unknown)."""
     return join_zone_names(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
 
 
@@ -138,17 +147,20 @@ def clean_trips_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and write the five marts; returns rows, trips and revenue per mart."""
     out = shared_scratch_dir(spark)
     return jobs.build_marts(spark, clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), f"{out}/marts")
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the marts, then the seven dashboard sheets from their CSV folders, as one long table."""
     out = shared_scratch_dir(spark)
     jobs.build_marts(spark, clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), f"{out}/marts").collect()
     return jobs.refresh_dashboard(spark, f"{out}/marts")
 
 
 def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean, build marts and dashboard data in one run; returns the row accounting."""
     out = shared_scratch_dir(spark)
     return jobs.monthly_refresh(
         spark,
@@ -165,22 +177,27 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly mart: trips, revenue and efficiency per pickup hour."""
     return marts.hourly_mart(clean_trips_plan(spark, data_dir))
 
 
 def mart_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mart: trips and revenue per pickup date."""
     return marts.daily_mart(clean_trips_plan(spark, data_dir))
 
 
 def mart_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zone mart: the hourly measures per pickup zone, with names."""
     return marts.zone_mart(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
 
 
 def mart_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payment mart: revenue and tipping per payment label."""
     return marts.payment_mart(clean_trips_plan(spark, data_dir))
 
 
 def mart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rate mart: revenue and efficiency per rate code label."""
     return marts.rate_mart(clean_trips_plan(spark, data_dir))
 
 
@@ -190,30 +207,37 @@ def mart_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dash_hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: revenue per pickup hour."""
     return dashboard.hourly_revenue_sheet(mart_hourly(spark, data_dir))
 
 
 def dash_hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: trips per pickup hour."""
     return dashboard.hourly_demand_sheet(mart_hourly(spark, data_dir))
 
 
 def dash_hourly_efficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: minutes per mile per pickup hour."""
     return dashboard.hourly_efficiency_sheet(mart_hourly(spark, data_dir))
 
 
 def dash_kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard headline figures: unweighted zone means and total trips."""
     return dashboard.kpi_summary(mart_zone(spark, data_dir))
 
 
 def dash_payment_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: trips per payment label, most first."""
     return dashboard.payment_trips_sheet(mart_payment(spark, data_dir))
 
 
 def dash_top_zones_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: the ten zone names with the highest mean revenue, shown ascending."""
     return dashboard.top_zones_revenue_sheet(mart_zone(spark, data_dir))
 
 
 def dash_top_zones_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dashboard sheet: the fifteen zone names with the most trips."""
     return dashboard.top_zones_trips_sheet(mart_zone(spark, data_dir))
 
 
@@ -223,54 +247,67 @@ def dash_top_zones_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup hour."""
     return analyses.hourly_demand(clean_trips_plan(spark, data_dir))
 
 
 def hourly_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, revenue, mean charged amount, distance and duration per pickup hour."""
     return analyses.hourly_analysis(clean_trips_plan(spark, data_dir))
 
 
 def hourly_revenue_per_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per trip by pickup hour, as total revenue over trip count."""
     return analyses.hourly_revenue_per_trip(clean_trips_plan(spark, data_dir))
 
 
 def weekday_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals per weekday, Monday first."""
     return analyses.weekday_analysis(clean_trips_plan(spark, data_dir))
 
 
 def daily_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per pickup date with its weekday name."""
     return analyses.daily_trip_counts(clean_trips_plan(spark, data_dir))
 
 
 def weekday_daily_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and median daily trips per weekday, Monday first."""
     return analyses.weekday_daily_average(clean_trips_plan(spark, data_dir))
 
 
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per weekday and pickup hour, long form."""
     return analyses.weekday_hour_demand(clean_trips_plan(spark, data_dir))
 
 
 def weekday_hour_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weekday by hour trip matrix, seven rows, columns h00 to h23."""
     return analyses.weekday_hour_pivot(clean_trips_plan(spark, data_dir))
 
 
 def payment_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fares and tips per payment label, busiest first."""
     return analyses.payment_analysis(clean_trips_plan(spark, data_dir))
 
 
 def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips per payment label, most common first."""
     return analyses.payment_mix(clean_trips_plan(spark, data_dir))
 
 
 def payment_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of trips, tipping and revenue per payment label, to two places."""
     return analyses.payment_share(clean_trips_plan(spark, data_dir))
 
 
 def hour_inefficiency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes per mile per pickup hour, slowest first."""
     return analyses.hour_inefficiency(clean_trips_plan(spark, data_dir))
 
 
 def vendor_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency scorecard per meter vendor, busiest first, to three places."""
     return analyses.vendor_scorecard(clean_trips_plan(spark, data_dir))
 
 
@@ -280,49 +317,62 @@ def vendor_scorecard_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rate_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency scorecard per rate code label, busiest first, to three places."""
     return analyses.rate_scorecard(clean_trips_plan(spark, data_dir))
 
 
 def hour_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Efficiency scorecard per pickup hour, busiest first, to three places."""
     return analyses.hour_scorecard(clean_trips_plan(spark, data_dir))
 
 
 def top_pickup_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen busiest pickup zone ids."""
     return analyses.top_pickup_zones(clean_trips_plan(spark, data_dir), k=15)
 
 
 def top_pickup_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen busiest zones with the id as text, least busy first."""
     return analyses.top_pickup_labels(clean_trips_plan(spark, data_dir), k=15)
 
 
 def top_pickup_zones_named(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen busiest zones with names."""
     return analyses.top_pickup_zones_named(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), k=15)
 
 
 def top_pickup_zones_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen busiest zones re-sorted by revenue, with revenue per trip."""
     return analyses.top_pickup_zones_revenue(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), k=15)
 
 
 def slowest_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones with the most minutes per mile among zones with at least 1,000 trips."""
     return analyses.slowest_zones(clean_trips_plan(spark, data_dir), min_trips=1000, k=15)
 
 
 def slowest_zones_min_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slowest zones counting only trips of at least one mile, with names."""
     return analyses.slowest_zones_min_distance(
         clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), min_miles=1.0, min_trips=1000, k=15
     )
 
 
 def zone_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.zone_scorecard(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), min_trips=5000, k=15)
+    """Efficiency of the fifteen busiest zones with at least 5,000 trips, with names."""
+    clean, zones = clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir)
+    return analyses.zone_scorecard(clean, zones, min_trips=5000, k=15)
 
 
 def profitable_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour and rate label pairs with the highest mean revenue (at least 1,000 trips)."""
     return analyses.profitable_patterns(clean_trips_plan(spark, data_dir), min_trips=1000, k=15)
 
 
 def capacity_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    return analyses.capacity_priority(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), min_trips=1000, k=20)
+    """Hour and zone pairs with the most trips (at least 1,000), with names."""
+    clean, zones = clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir)
+    return analyses.capacity_priority(clean, zones, min_trips=1000, k=20)
 
 
 # ---------------------------------------------------------------------------
@@ -331,39 +381,48 @@ def capacity_priority(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row and column counts of the clean trips."""
     return profile.profile_shape(clean_trips_plan(spark, data_dir))
 
 
 def profile_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Type and non-NULL count of each clean column."""
     return profile.profile_info(clean_trips_plan(spark, data_dir))
 
 
 def profile_top_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifteen clean columns with most NULLs."""
     return profile.profile_top_nulls(clean_trips_plan(spark, data_dir), k=15)
 
 
 def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every numeric clean column, exact quartiles."""
     return profile.profile_describe(clean_trips_plan(spark, data_dir))
 
 
 def profile_describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary statistics of every numeric clean column, approximate quartiles."""
     return profile.profile_describe(clean_trips_plan(spark, data_dir), approx=True)
 
 
 def profile_trip_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, duration, fare, tip, total and tip rate statistics, one row per statistic."""
     return profile.trip_economics(clean_trips_plan(spark, data_dir))
 
 
 def trip_economics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trip economics statistics with approximate quartiles."""
     return profile.trip_economics(clean_trips_plan(spark, data_dir), approx=True)
 
 
 def sample_distance_fare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A repeatable uniform sample of 100,000 clean trips' distance and fare."""
     clean = clean_trips_plan(spark, data_dir)
     return profile.sample_rows(clean, k=100_000, seed=42).select("trip_distance", "fare_amount")
 
 
 def columns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips projected on the columns whose name contains 'vendor'."""
     return profile.columns_matching(clean_trips_plan(spark, data_dir), "vendor")
 
 
