@@ -20,6 +20,8 @@ from faremill.llm.staging import Staging
 FREQUENT = 200_000
 #: Sets of one batch that hold a shingle before it is counted as a candidate for these.
 SEEN_OFTEN = 5
+#: Bits of the outline by which most pairs are told apart.
+OUTLINE_BITS = 2048
 
 
 class JoinPlan:
@@ -109,9 +111,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
 
     Equal sets are one node from the start.  Sets that share a key are first
     compared with one of them, the key's pivot, which joins groups of copies
-    without comparing all pairs.  What is then still apart is compared in full,
-    except pairs whose distances to the pivot differ by more than two linked
-    sets can (the Jaccard distance is a metric), so no link is lost.
+    without comparing all pairs.  What is then still apart is compared with
+    each other, so no link is lost.
     """
     staging = Staging(documents.sparkSession)
     rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
@@ -148,7 +149,12 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         for f in frames:
             for part in slices(f["text"].tolist()):
                 owner, hashes, sizes, _ = sets_of(f["text"].iloc[part].tolist())
-                yield pd.DataFrame({"set": f["set"].iloc[part].to_numpy(), "shingles": np.split(hashes.view("int64"), np.cumsum(sizes)[:-1])})
+                bits = np.zeros((len(sizes), OUTLINE_BITS), dtype=bool)
+                bits[owner, mix(hashes) % np.uint64(OUTLINE_BITS)] = True
+                yield pd.DataFrame({
+                    "set": f["set"].iloc[part].to_numpy(), "size": sizes, "outline": [*np.packbits(bits, axis=1).view("int64")],
+                    "shingles": np.split(hashes.view("int64"), np.cumsum(sizes)[:-1]),
+                })
 
     measured = staging.write(rows.mapInPandas(measure, f"doc {doc_type}, n_shingles long, set long"), "measured")
     counted = rows.select("text").mapInPandas(count, "hash long, sets long").groupBy("hash").agg(F.sum("sets").alias("sets"))
@@ -162,30 +168,33 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
 
     ends = first.select(F.explode(F.array("a", "b")).alias("set")).distinct()
     chosen = measured.groupBy("set").agg(F.min("doc").alias("doc")).join(ends, "set")
-    spelled = staging.write(rows.join(chosen, "doc").select("set", "text").mapInPandas(spell_out, "set long, shingles array<bigint>"), "sets")
-
-    def compare(pairs: DataFrame, name: str) -> DataFrame:
-        side = lambda c: spelled.select(F.col("set").alias(c), F.col("shingles").alias(f"of_{c}"))
-        both = pairs.join(side("a"), "a").join(side("b"), "b").withColumn("common", F.size(F.array_intersect("of_a", "of_b")))
-        return staging.write(both.select("a", "b", "common", (F.size("of_a") + F.size("of_b") - F.col("common")).alias("all")), name)
-
-    linked = F.col("common") * 100 >= F.col("all") * percent
-    near = compare(first, "near")
-    found = near.where(linked).select("a", "b")
-    placed = connected_components(found, "a", "b", staging, "near-graph")
-
-    away = near.select(F.col("a").alias("pivot"), F.col("b").alias("set"), (1 - F.col("common") / F.col("all")).alias("away"))
-    apart = (
-        members.join(away, ["pivot", "set"]).join(placed.withColumnRenamed("node", "set"), "set", "left")
-        .select("key", "set", "away", F.coalesce("component", "set").alias("component"))
-    )
+    spelled = staging.write(rows.join(chosen, "doc").select("set", "text").mapInPandas(spell_out, "set long, size long, outline array<bigint>, shingles array<bigint>"), "sets")
+
+    def links(pairs: DataFrame, name: str) -> DataFrame:
+        """The pairs that are similar enough.
+
+        Outlines are compared first: each bit in which they differ is a shingle
+        that one set lacks.  Few pairs too different pass that, so few whole
+        sets are moved.
+        """
+        side = lambda c, *more: spelled.select(F.col("set").alias(c), *(F.col(m).alias(f"{m}_{c}") for m in more))
+        rough = pairs.join(side("a", "size", "outline"), "a").join(side("b", "size", "outline"), "b")
+        differ = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
+        both = F.col("size_a") + F.col("size_b")
+        rough = staging.write(rough.where(differ * (100 + percent) <= both * (100 - percent)).select("a", "b"), f"{name}-rough")
+        full = rough.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+        union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
+        return staging.write(full.where(F.col("common") * 100 >= union * percent).select("a", "b"), name)
+
+    near = links(first, "near")
+    placed = connected_components(near, "a", "b", staging, "near-graph")
+    apart = members.join(placed.withColumnRenamed("node", "set"), "set", "left").select("key", "set", "pivot", F.coalesce("component", "set").alias("component"))
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = staging.write(apart.join(split, "key"), "apart")
+    apart = staging.write(apart.join(split, "key").where("set <> pivot").drop("pivot"), "apart")
     a, b = apart.alias("a"), apart.alias("b")
-    reach = (100 - percent) / 100 + 1e-9
-    other = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")) & (F.abs(F.col("a.away") - F.col("b.away")) <= reach))
-    far = compare(other.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), "far")
-    placed = connected_components(found.union(far.where(linked).select("a", "b")), "a", "b", staging, "graph")
+    other = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")))
+    far = links(other.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), "far")
+    placed = connected_components(near.union(far), "a", "b", staging, "graph")
 
     joined = measured.where("n_shingles > 0").join(placed.withColumnRenamed("node", "set"), "set", "left").select("doc", F.coalesce("component", "set").alias("component"))
     smallest = joined.groupBy("component").agg(F.min("doc").alias("component_id"))
