@@ -22,6 +22,8 @@ FREQUENT = 200_000
 SEEN_OFTEN = 5
 #: Bits of the outline by which most pairs are told apart.
 OUTLINE_BITS = 2048
+#: Bits of the bitmap of documents to read again: 2 MB, whatever their number.
+MARKS = 1 << 24
 
 
 class JoinPlan:
@@ -102,6 +104,18 @@ def drop_lone(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(held, columns=["key", "set"])
 
 
+def mark_of(docs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """A document's word and bit in the bitmap."""
+    place = pd.util.hash_array(docs.to_numpy()) % np.uint64(MARKS)
+    return (place >> np.uint64(6)).astype("int64"), (np.uint64(1) << (place & np.uint64(63))).view("int64")
+
+
+def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for f in frames:
+        word, bits = mark_of(f["doc"])
+        yield pd.DataFrame({"word": word, "bits": bits})
+
+
 def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Return (key, n_shingles, component_id) for every document.
 
@@ -127,8 +141,13 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         for f in frames:
             texts = [t or "" for t in f["text"]]
             for part in slices(texts):
-                _, _, sizes, name = sets_of(texts[part])
-                yield pd.DataFrame({"doc": f["doc"].iloc[part].to_numpy(), "n_shingles": sizes, "set": name})
+                owner, hashes, sizes, name = sets_of(texts[part])
+                bits = np.zeros((len(sizes), OUTLINE_BITS), dtype=bool)
+                bits[owner, mix(hashes) % np.uint64(OUTLINE_BITS)] = True
+                yield pd.DataFrame({
+                    "doc": f["doc"].iloc[part].to_numpy(), "n_shingles": sizes, "set": name,
+                    "outline": [*np.packbits(bits, axis=1).view("int64")],
+                })
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -145,18 +164,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
                 of, keys = plan.keys(owner, hashes, sizes)
                 yield pd.DataFrame({"key": keys.view("int64"), "set": name[of]})
 
-    def spell_out(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for part in slices(f["text"].tolist()):
-                owner, hashes, sizes, _ = sets_of(f["text"].iloc[part].tolist())
-                bits = np.zeros((len(sizes), OUTLINE_BITS), dtype=bool)
-                bits[owner, mix(hashes) % np.uint64(OUTLINE_BITS)] = True
-                yield pd.DataFrame({
-                    "set": f["set"].iloc[part].to_numpy(), "size": sizes, "outline": [*np.packbits(bits, axis=1).view("int64")],
-                    "shingles": np.split(hashes.view("int64"), np.cumsum(sizes)[:-1]),
-                })
-
-    measured = staging.write(rows.mapInPandas(measure, f"doc {doc_type}, n_shingles long, set long"), "measured")
+    measured = staging.write(rows.mapInPandas(measure, f"doc {doc_type}, n_shingles long, set long, outline array<bigint>"), "measured")
     counted = rows.select("text").mapInPandas(count, "hash long, sets long").groupBy("hash").agg(F.sum("sets").alias("sets"))
     frequent = np.array(sorted(counted.orderBy(F.desc("sets"), "hash").limit(FREQUENT).collect()), dtype="int64").reshape(-1, 2)
     plan = JoinPlan(percent, frequent[:, 0].astype("uint64"), frequent[:, 1])
@@ -166,9 +174,30 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     members = lists.join(pivots, "key")
     first = staging.write(members.where("set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct(), "first")
 
-    ends = first.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    chosen = measured.groupBy("set").agg(F.min("doc").alias("doc")).join(ends, "set")
-    spelled = staging.write(rows.join(chosen, "doc").select("set", "text").mapInPandas(spell_out, "set long, size long, outline array<bigint>, shingles array<bigint>"), "sets")
+    # One document stands for each set of a list.
+    known = lists.select("set").distinct().join(measured, "set").groupBy("set").agg(F.min(F.struct("doc", "n_shingles", "outline")).alias("as"))
+    known = staging.write(known.select("set", "as.doc", F.col("as.n_shingles").alias("size"), "as.outline"), "known")
+
+    def spelled(sets: DataFrame) -> DataFrame:
+        """The shingles of some sets, read from their documents' texts.
+
+        A bitmap of fixed size tells every task which documents to read, so no
+        text is shuffled.  It may let others through, which join nothing.
+        """
+        marks = known.join(sets, "set").select("doc").mapInPandas(mark, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        bitmap = np.zeros(MARKS // 64, dtype="int64")
+        for row in marks.collect():
+            bitmap[row["word"]] = row["bits"]
+
+        def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for f in frames:
+                word, bit = mark_of(f["doc"])
+                f = f[(bitmap[word] & bit != 0) & f["text"].notna()]
+                for part in slices(f["text"].tolist()):
+                    _, hashes, sizes, name = sets_of(f["text"].iloc[part].tolist())
+                    yield pd.DataFrame({"set": name, "shingles": np.split(hashes.view("int64"), np.cumsum(sizes)[:-1])})
+
+        return rows.mapInPandas(spell, "set long, shingles array<bigint>")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         """The pairs that are similar enough.
@@ -177,14 +206,18 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         that one set lacks.  Few pairs too different pass that, so few whole
         sets are moved.
         """
-        side = lambda c, *more: spelled.select(F.col("set").alias(c), *(F.col(m).alias(f"{m}_{c}") for m in more))
-        rough = pairs.join(side("a", "size", "outline"), "a").join(side("b", "size", "outline"), "b")
+        side = lambda table, c, *more: table.select(F.col("set").alias(c), *(F.col(m).alias(f"{m}_{c}") for m in more))
+        rough = pairs.join(side(known, "a", "size", "outline"), "a").join(side(known, "b", "size", "outline"), "b")
         differ = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
         both = F.col("size_a") + F.col("size_b")
         rough = staging.write(rough.where(differ * (100 + percent) <= both * (100 - percent)).select("a", "b"), f"{name}-rough")
-        full = rough.join(side("a", "shingles"), "a").join(side("b", "shingles"), "b").withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
+        whole = staging.write(spelled(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct()), f"{name}-sets")
+        full = rough.join(side(whole, "a", "shingles"), "a").join(side(whole, "b", "shingles"), "b")
+        full = full.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
         union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
-        return staging.write(full.where(F.col("common") * 100 >= union * percent).select("a", "b"), name)
+        near = staging.write(full.where(F.col("common") * 100 >= union * percent).select("a", "b"), name)
+        staging.drop(f"{name}-sets")
+        return near
 
     near = links(first, "near")
     placed = connected_components(near, "a", "b", staging, "near-graph")
