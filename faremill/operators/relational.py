@@ -18,21 +18,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Zone lookups at most this many rows are broadcast to the joins that name
-# zones; a larger lookup is joined by shuffling both sides.
-MAX_BROADCAST_ZONES = 100_000
-
 
 def trips() -> Column:
     return F.count(F.lit(1)).alias("trips")
 
 
+def _charged() -> Column:
+    """Summed charges, exact to a hundredth of a cent: equal amounts tie in any row order."""
+    return F.sum(F.col("total_amount").cast("decimal(18,4)")).cast("double")
+
+
 def revenue(name: str = "revenue") -> Column:
-    return F.sum("total_amount").alias(name)
+    return _charged().alias(name)
 
 
 def avg_revenue(name: str = "avg_revenue") -> Column:
-    return F.avg("total_amount").alias(name)
+    return (_charged() / F.nullif(F.count("total_amount"), F.lit(0))).alias(name)
 
 
 def mean_of(column: str, name: str | None = None) -> Column:
@@ -75,33 +76,21 @@ def top_k(
     return grouped.orderBy(*order).limit(k)
 
 
-def sized_zones(zones: DataFrame, max_rows: int = MAX_BROADCAST_ZONES) -> DataFrame:
-    """The zone lookup with a broadcast hint when its row count is at most ``max_rows``.
-
-    The count is a cheap action on a small dimension table; a larger
-    lookup falls back to a shuffled join.
-    """
-    if zones.count() <= max_rows:
-        return F.broadcast(zones)
-    return zones
-
-
 def join_zone_names(
     df: DataFrame,
     zones: DataFrame,
     key: str = "PULocationID",
-    max_broadcast_rows: int = MAX_BROADCAST_ZONES,
 ) -> DataFrame:
     """Append ``Zone`` and ``Borough`` of the zone whose LocationID equals ``key``.
 
     A left join: rows whose id has no zone, or is NULL, keep NULL names.
-    Zone ids are unique in the lookup, so no row is repeated.
+    Zone ids are unique in the lookup, so no row is repeated.  Spark broadcasts
+    the lookup while it is under the session's broadcast threshold.
     """
     lookup = zones.select(
         F.col("LocationID").alias("__zone_id"),
         F.col("Zone"),
         F.col("Borough"),
     )
-    lookup = sized_zones(lookup, max_broadcast_rows)
     joined = df.join(lookup, df[key] == lookup["__zone_id"], "left")
     return joined.select(*[df[f"`{c}`"] for c in df.columns], lookup["Zone"], lookup["Borough"])

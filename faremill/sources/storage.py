@@ -11,11 +11,12 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from faremill.schema import DERIVED_COLUMNS, MART_KEYS, MART_SCHEMAS, RAW_TRIP_SCHEMA
+from faremill.schema import CLEAN_TRIP_SCHEMA, DERIVED_COLUMNS, MART_KEYS, MART_SCHEMAS, RAW_TRIP_SCHEMA
 
 PARTITION_COLUMN = "pickup_date"
 
@@ -100,9 +101,15 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 
     The stored rows are already conformed (declared types, no NaN), so the
     columns are read as they are: filters on any of them reach the Parquet
-    scan, and filters on ``pickup_date`` prune date folders.
+    scan, and filters on ``pickup_date`` prune date folders.  A table written
+    from no rows has no files; it reads as an empty table.
     """
-    df = spark.read.parquet(path)
+    try:
+        df = spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        df = spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
     declared = [f.name for f in RAW_TRIP_SCHEMA.fields]
     missing = [c for c in declared + list(DERIVED_COLUMNS) if c not in df.columns]
     if missing:

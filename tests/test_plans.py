@@ -87,7 +87,7 @@ def test_zone_join_falls_back_to_a_shuffle_join_when_the_lookup_is_large(spark,
     previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     try:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        shuffled = join_zone_names(zone_measures(clean), zones, max_broadcast_rows=10)
+        shuffled = join_zone_names(zone_measures(clean), zones)
         text = plan_text(shuffled)
         assert "BroadcastHashJoin" not in text and "BroadcastExchange" not in text
         got = sorted(tuple(r) for r in shuffled.collect())

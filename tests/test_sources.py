@@ -7,6 +7,9 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from faremill.operators.relational import avg_revenue, revenue
+from faremill.schema import CLEAN_TRIP_SCHEMA
+from faremill.sources import storage
 from faremill.sources.tables import conform_trips, read_trips, read_zones, table_path
 from tests.rows import trip, trips_df
 
@@ -62,3 +65,17 @@ def test_trip_file_round_trip(spark, tmp_path):
     back = read_trips(spark, path).orderBy("tpep_pickup_datetime").collect()
     assert back[0].trip_distance == 3.0 and back[1].trip_distance is None
     assert back[1].tpep_pickup_datetime == dt.datetime(2025, 1, 31, 23, 59, 59)
+
+
+def test_clean_table_without_rows_reads_as_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "clean")
+    storage.write_clean_table(spark.createDataFrame([], CLEAN_TRIP_SCHEMA), path)
+    got = storage.read_clean_table(spark, path)
+    assert got.count() == 0
+    assert got.columns == CLEAN_TRIP_SCHEMA.fieldNames()
+
+
+def test_equal_revenue_ties_whatever_the_order_of_amounts(spark):
+    rows = [(7, 0.1), (7, 0.2), (7, 0.3), (3, 0.3), (3, 0.2), (3, 0.1), (5, 0.6)]
+    totals = spark.createDataFrame(rows, "zone int, total_amount double").groupBy("zone").agg(revenue(), avg_revenue())
+    assert {r["zone"]: r["revenue"] for r in totals.collect()} == {7: 0.6, 3: 0.6, 5: 0.6}
