@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.llm import fingerprints, language, mixing, packing, private, sharding, similarity, urls, vectors
+from faremill.llm import fingerprints, language, mixing, packing, private, repeats, sharding, similarity, urls, vectors
 
 SHARDS = 40
 URL_RULES = (
@@ -69,3 +69,8 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
     counts = [count(kind).alias(f"n_{kind}") for kind in private.KINDS]
     digest = F.sha2(private.spell(F.col("sure")).cast("binary"), 256).alias("base_sha256")
     return found.select("doc_id", *counts, digest, private.spell(F.col("spans")).alias("spans"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without strings of 100 bytes that occur earlier."""
+    return repeats.remove_repeats(table(spark, folder, "documents"))
