@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import itertools
 import math
+import operator
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from faremill.llm.batches import slices
@@ -20,7 +22,7 @@ from faremill.llm.staging import Staging
 FREQUENT = 200_000
 #: Sets of one batch that hold a shingle before it is counted as a candidate for these.
 SEEN_OFTEN = 5
-#: Bits of the outline by which most pairs are told apart.
+#: Bits of the outline by which most pairs are told apart; each tells if an odd number of shingles falls on it.
 OUTLINE_BITS = 2048
 #: Bits of the bitmap of documents to read again: 2 MB, whatever their number.
 MARKS = 1 << 24
@@ -142,8 +144,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
             texts = [t or "" for t in f["text"]]
             for part in slices(texts):
                 owner, hashes, sizes, name = sets_of(texts[part])
-                bits = np.zeros((len(sizes), OUTLINE_BITS), dtype=bool)
-                bits[owner, mix(hashes) % np.uint64(OUTLINE_BITS)] = True
+                bits = np.bincount(owner * OUTLINE_BITS + (mix(hashes) % np.uint64(OUTLINE_BITS)).view("int64"), minlength=len(sizes) * OUTLINE_BITS)
+                bits = (bits & 1).astype("uint8").reshape(len(sizes), OUTLINE_BITS)
                 yield pd.DataFrame({
                     "doc": f["doc"].iloc[part].to_numpy(), "n_shingles": sizes, "set": name,
                     "outline": [*np.packbits(bits, axis=1).view("int64")],
@@ -199,34 +201,38 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
 
         return rows.mapInPandas(spell, "set long, shingles array<bigint>")
 
-    def links(pairs: DataFrame, name: str) -> DataFrame:
-        """The pairs that are similar enough.
+    def alike(a: str, b: str) -> Column:
+        """Whether two outlines leave it open that the sets are similar enough.
 
-        Outlines are compared first: each bit in which they differ is a shingle
-        that one set lacks.  Few pairs too different pass that, so few whole
-        sets are moved.
+        Each bit in which they differ is a shingle that one of the sets lacks.
         """
-        side = lambda table, c, *more: table.select(F.col("set").alias(c), *(F.col(m).alias(f"{m}_{c}") for m in more))
-        rough = pairs.join(side(known, "a", "size", "outline"), "a").join(side(known, "b", "size", "outline"), "b")
-        differ = F.aggregate(F.zip_with("outline_a", "outline_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, x: n + x)
-        both = F.col("size_a") + F.col("size_b")
-        rough = staging.write(rough.where(differ * (100 + percent) <= both * (100 - percent)).select("a", "b"), f"{name}-rough")
+        differ = reduce(operator.add, (F.bit_count(F.col(f"{a}.outline")[i].bitwiseXOR(F.col(f"{b}.outline")[i])) for i in range(OUTLINE_BITS // 64)))
+        return differ * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+
+    def links(rough: DataFrame, name: str) -> DataFrame:
+        """The pairs that are similar enough, by their whole sets; few pairs too different get here."""
+        side = lambda c: whole.select(F.col("set").alias(c), F.col("shingles").alias(f"shingles_{c}"))
+        rough = staging.write(rough.distinct(), f"{name}-rough")
         whole = staging.write(spelled(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct()), f"{name}-sets")
-        full = rough.join(side(whole, "a", "shingles"), "a").join(side(whole, "b", "shingles"), "b")
+        full = rough.join(side("a"), "a").join(side("b"), "b")
         full = full.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
         union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
         near = staging.write(full.where(F.col("common") * 100 >= union * percent).select("a", "b"), name)
         staging.drop(f"{name}-sets")
         return near
 
-    near = links(first, "near")
+    a, b = known.alias("x"), known.alias("y")
+    first = first.join(a, F.col("a") == F.col("x.set")).join(b, F.col("b") == F.col("y.set")).where(alike("x", "y"))
+    near = links(first.select("a", "b"), "near")
     placed = connected_components(near, "a", "b", staging, "near-graph")
     apart = members.join(placed.withColumnRenamed("node", "set"), "set", "left").select("key", "set", "pivot", F.coalesce("component", "set").alias("component"))
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = staging.write(apart.join(split, "key").where("set <> pivot").drop("pivot"), "apart")
-    a, b = apart.alias("a"), apart.alias("b")
-    other = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.component") < F.col("b.component")))
-    far = links(other.select(F.col("a.set").alias("a"), F.col("b.set").alias("b")).distinct(), "far")
+    apart = apart.join(split, "key").where("set <> pivot").drop("pivot").join(known.drop("doc"), "set")
+    # Outlines travel with the lists, so pairs are told apart where they meet and never stored.
+    apart = staging.write(apart, "apart")
+    a, b = apart.alias("x"), apart.alias("y")
+    other = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & alike("x", "y"))
+    far = links(other.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), "far")
     placed = connected_components(near.union(far), "a", "b", staging, "graph")
 
     joined = measured.where("n_shingles > 0").join(placed.withColumnRenamed("node", "set"), "set", "left").select("doc", F.coalesce("component", "set").alias("component"))
