@@ -327,6 +327,24 @@ def zone_scorecard(clean: DataFrame, zones: DataFrame, min_trips: int = 5000, k:
     )
 
 
+def dropoff_zone_flows(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips, revenue and mean duration of every pair of pickup and drop-off zones, with both names."""
+    ends = ["PULocationID", "DOLocationID"]
+    flows = non_null_keys(clean, *ends).groupBy(*ends).agg(trips(), revenue(), mean_of("trip_duration_min", "avg_duration"))
+    name = lambda end, zone: zones.select(F.col("LocationID").alias(end), F.col("Zone").alias(zone))
+    named = flows.join(name("PULocationID", "pickup_zone"), "PULocationID", "left")
+    named = named.join(name("DOLocationID", "dropoff_zone"), "DOLocationID", "left")
+    return named.select(*ends, "pickup_zone", "dropoff_zone", "trips", "revenue", "avg_duration")
+
+
+def zone_hour_heatmap(clean: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickup zone by hour matrix of trip counts, busiest zone first; a cell without trips is NULL."""
+    hours = [F.nullif(F.count_if(F.col("pickup_hour") == h), F.lit(0)).alias(f"h{h:02d}") for h in range(24)]
+    counts = non_null_keys(clean, "PULocationID").groupBy("PULocationID").agg(trips(), *hours)
+    named = join_zone_names(counts, zones).orderBy(*_busiest())
+    return named.select("PULocationID", "Zone", "Borough", "trips", *[f"h{h:02d}" for h in range(24)])
+
+
 # ---------------------------------------------------------------------------
 # Fleet planning
 # ---------------------------------------------------------------------------

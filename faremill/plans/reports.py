@@ -15,6 +15,7 @@ minutes, 100 miles and 6 passengers.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,20 +23,23 @@ from faremill.config import DEFAULT_CONFIG
 from faremill.operators import cleaning, profile
 from faremill.operators.cleaning import CLEAN_TRIPS_CTES, clean_trips_ctes
 from faremill.operators.relational import join_zone_names
-from faremill.plans import analyses, dashboard, jobs, marts
+from faremill.plans import analyses, comparisons, dashboard, jobs, marts
 from faremill.plans.marts import ZONE_NAMES_CTE
 from faremill.schema import CLEAN_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from faremill.sources.storage import read_clean_table, shared_scratch_dir
 from faremill.sources.tables import (
+    NEXT_TRIP_TABLE,
     REDELIVERY_TABLE,
     TRIP_TABLE,
     ZONE_TABLE,
+    nan_as_null,
     read_trips,
     read_zones,
     table_path,
 )
 
 LOG = logging.getLogger("faremill.reports")
+NEXT_MONTH = replace(DEFAULT_CONFIG, month=2)
 
 
 def raw_trips(spark: SparkSession, data_dir: str, table: str = TRIP_TABLE) -> DataFrame:
@@ -43,6 +47,11 @@ def raw_trips(spark: SparkSession, data_dir: str, table: str = TRIP_TABLE) -> Da
     return read_trips(spark, table_path(data_dir, table))
 
 
+def raw_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The folder's raw trip records with the file's own columns, order and types; NaN is NULL."""
+    return nan_as_null(spark.read.parquet(table_path(data_dir, TRIP_TABLE)))
+
+
 def zone_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The folder's zone lookup with missing-value markers as NULL."""
     return read_zones(spark, table_path(data_dir, ZONE_TABLE))
@@ -108,9 +117,9 @@ def zone_name_join(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shape, types and non-NULL/NULL counts per column of the raw file; logs a five-row preview."""
-    raw = raw_trips(spark, data_dir)
-    for row in profile.preview(raw, 5).collect():
+    """Shape, types and non-NULL/NULL counts per column of the raw file as it is; logs its first five rows."""
+    raw = raw_file(spark, data_dir)
+    for row in raw.take(5):
         LOG.info("raw trip preview: %s", row)
     return profile.raw_profile(raw)
 
@@ -122,7 +131,7 @@ def raw_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """NULL values per column of the raw file, NaN counted as NULL, in file order."""
-    return profile.null_counts(raw_trips(spark, data_dir))
+    return profile.null_counts(raw_file(spark, data_dir))
 
 
 # ---------------------------------------------------------------------------
@@ -171,6 +180,39 @@ def monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def multi_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load January and February into one clean table and build the marts; returns the accounting per month."""
+    deliveries = [(table_path(data_dir, TRIP_TABLE), DEFAULT_CONFIG), (table_path(data_dir, NEXT_TRIP_TABLE), NEXT_MONTH)]
+    return jobs.refresh_months(spark, deliveries, zone_lookup(spark, data_dir), shared_scratch_dir(spark))
+
+
+# ---------------------------------------------------------------------------
+# Comparisons between deliveries
+# ---------------------------------------------------------------------------
+
+
+def both_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trips of January and February, each month cleaned by itself, as a lazy plan."""
+    following = cleaning.clean_trips(raw_trips(spark, data_dir, NEXT_TRIP_TABLE), NEXT_MONTH)
+    return clean_trips_plan(spark, data_dir).unionByName(following, allowMissingColumns=True)
+
+
+def redelivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the corrected re-publication changed, per re-published date."""
+    return comparisons.redelivery_audit(raw_trips(spark, data_dir), raw_trips(spark, data_dir, REDELIVERY_TABLE), DEFAULT_CONFIG)
+
+
+def month_over_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips and revenue per pickup zone in January and February, and the change of daily trips."""
+    return comparisons.month_over_month(both_months(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_CONFIG, NEXT_MONTH)
+
+
+def revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue per pickup date without the trips that either month's delivery refunds."""
+    delivered = [raw_trips(spark, data_dir, table) for table in (TRIP_TABLE, NEXT_TRIP_TABLE)]
+    return comparisons.revenue_after_refunds(both_months(spark, data_dir), delivered)
+
+
 # ---------------------------------------------------------------------------
 # Marts
 # ---------------------------------------------------------------------------
@@ -375,6 +417,16 @@ def capacity_priority(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.capacity_priority(clean, zones, min_trips=1000, k=20)
 
 
+def dropoff_zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips, revenue and mean duration per pair of pickup and drop-off zones, with both names."""
+    return analyses.dropoff_zone_flows(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def zone_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup zone by hour trip matrix, busiest zone first."""
+    return analyses.zone_hour_heatmap(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Profiles of the clean table
 # ---------------------------------------------------------------------------

@@ -59,6 +59,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(base)
 
 
+def remove_scratch(spark: SparkSession, path: str) -> None:
+    """Remove an intermediate table that the caller wrote to its own scratch folder."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def clean_column_order(columns: list[str]) -> list[str]:
     """Declared raw columns, then pass-through columns, then derived columns."""
     declared = [f.name for f in RAW_TRIP_SCHEMA.fields]
@@ -67,7 +73,7 @@ def clean_column_order(columns: list[str]) -> list[str]:
     return declared + extra + derived
 
 
-def write_clean_table(clean: DataFrame, path: str, only_dates: bool = False) -> None:
+def write_clean_table(clean: DataFrame, path: str, only_dates: bool = False, append: bool = False) -> None:
     """Write clean trips as Parquet partitioned by pickup date.
 
     Rows are range-partitioned by pickup time first, so each write task
@@ -75,15 +81,16 @@ def write_clean_table(clean: DataFrame, path: str, only_dates: bool = False) ->
     instead of a file for every date.  A row hash ends the range key, so
     many records sharing one pickup instant still spread over tasks.  Rows
     are sorted by pickup time within each task, so every Parquet row group
-    covers a narrow time range and time filters skip row groups.  By default the whole table is
-    replaced; with ``only_dates`` only the date folders present in
-    ``clean`` are replaced and all others are left untouched.
+    covers a narrow time range and time filters skip row groups.  By default
+    the whole table is replaced; with ``only_dates`` only the date folders
+    present in ``clean`` are replaced and all others are left untouched;
+    with ``append`` the rows are added to what is there.
     """
     spread = F.xxhash64(*[F.col(f"`{c}`") for c in clean.columns])
     laid_out = clean.repartitionByRange(PARTITION_COLUMN, "tpep_pickup_datetime", spread).sortWithinPartitions(
         PARTITION_COLUMN, "tpep_pickup_datetime"
     )
-    writer = laid_out.write.mode("overwrite").partitionBy(PARTITION_COLUMN)
+    writer = laid_out.write.mode("append" if append else "overwrite").partitionBy(PARTITION_COLUMN)
     if only_dates:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -118,6 +125,30 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(f"`{c}`") for c in clean_column_order(df.columns)])
 
 
+def clean_table_so_far(spark: SparkSession, path: str) -> DataFrame:
+    """The stored clean table, or an empty one if nothing has been written to ``path`` yet."""
+    try:
+        return read_clean_table(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], CLEAN_TRIP_SCHEMA)
+
+
+def append_new_rows(clean: DataFrame, path: str) -> None:
+    """Add those rows to the clean table that it does not hold yet.
+
+    A clean table holds every record once, so a repeated call adds nothing,
+    also after a write that was stopped half way.  Only the dates that occur
+    in ``clean`` are read.
+    """
+    dates = [r[0] for r in clean.select(PARTITION_COLUMN).distinct().collect()]
+    if dates:
+        stored = clean_table_so_far(clean.sparkSession, path).where(F.col(PARTITION_COLUMN).isin(dates))
+        known = [F.col(f"`{f.name}`") if f.name in stored.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in clean.schema]
+        write_clean_table(clean.subtract(stored.select(*known)), path, append=True)
+
+
 def mart_folder(root: str, mart: str) -> str:
     return os.path.join(root, f"{mart}_performance")
 

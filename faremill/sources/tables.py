@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from faremill.schema import RAW_TRIP_SCHEMA, REQUIRED_TRIP_COLUMNS, ZONE_SCHEMA, ZONE_TEXT_COLUMNS
 
 TRIP_TABLE = "trip_records"
+NEXT_TRIP_TABLE = "trip_records_february"
 REDELIVERY_TABLE = "trip_redeliveries"
 ZONE_TABLE = "taxi_zones"
 
@@ -31,6 +32,16 @@ def _nan_to_null(column: Column) -> Column:
     return F.nanvl(column, F.lit(None).cast(T.DoubleType()))
 
 
+def nan_as_null(df: DataFrame) -> DataFrame:
+    """A table with its own columns, order and types, in which NaN is NULL."""
+    floating = (T.DoubleType, T.FloatType)
+    quoted = {f.name: F.col(f"`{f.name}`") for f in df.schema}
+    return df.select(*[
+        F.nullif(quoted[f.name], F.lit(float("nan")).cast(f.dataType)).alias(f.name) if isinstance(f.dataType, floating) else quoted[f.name]
+        for f in df.schema
+    ])
+
+
 def conform_trips(df: DataFrame) -> DataFrame:
     """Cast raw trip columns to the declared schema, NaN to NULL.
 

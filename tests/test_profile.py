@@ -111,3 +111,13 @@ def test_exact_quantiles_match_spark_percentile_with_a_hot_value(spark):
         for i, w in enumerate(want):
             assert got[(name, i)] == pytest.approx(w, rel=1e-12, abs=1e-12), (name, probs[i])
     assert all(got[("empty", i)] is None for i in range(len(probs)))
+
+
+def test_raw_profile_describes_the_file_as_it_is(spark, tmp_path):
+    # A made-up delivery with its own column order and types, and without most columns.
+    rows = [(2.5, 1, "x"), (float("nan"), None, None), (None, 3, "y")]
+    spark.createDataFrame(rows, "fare_amount float, VendorID long, note string").coalesce(1).write.parquet(f"{tmp_path}/trip_records.parquet")
+    got = [tuple(r) for r in reports.raw_profile(spark, str(tmp_path)).collect()]
+    assert got == [(1, "fare_amount", "float", 1, 2, 3), (2, "VendorID", "bigint", 2, 1, 3), (3, "note", "string", 2, 1, 3)]
+    nulls = [tuple(r) for r in reports.raw_null_counts(spark, str(tmp_path)).collect()]
+    assert nulls == [("fare_amount", 2), ("VendorID", 1), ("note", 1)]
