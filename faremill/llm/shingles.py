@@ -59,7 +59,7 @@ def shingle_sets(texts: Sequence[str], words: int) -> tuple[np.ndarray, np.ndarr
     first = np.cumsum(count) - count
     hashes, owners = [], []
     for n in range(1, words + 1):
-        at = np.flatnonzero(owner[: len(owner) - n + 1] == owner[n - 1 :]) if n == words else first[count == n]
+        at = np.flatnonzero(owner[: max(len(owner) - n + 1, 0)] == owner[n - 1 :]) if n == words else first[count == n]
         h = np.full(len(at), n, dtype="uint64")
         for k in range(n):
             h = mix(h * np.uint64(BASE) + word[at + k])

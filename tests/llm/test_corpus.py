@@ -6,7 +6,7 @@ import zlib
 
 import pytest
 
-from faremill.llm import fingerprints, language, mixing, packing, private, sharding, similarity, urls, vectors
+from faremill.llm import fingerprints, language, mixing, packing, private, sharding, shingles, similarity, urls, vectors
 from faremill.llm.components import connected_components
 from faremill.llm.staging import Staging
 
@@ -122,6 +122,13 @@ def test_similar_documents_match_all_pairs(documents, texts, empty):
     assert similarity.similar_documents(empty).count() == 0
 
 
+def test_shingles_of_one_short_text_alone():
+    for count in range(7):
+        for n in range(1, 7):
+            owner, hashes = shingles.shingle_sets([" ".join("abcdefg"[:count])], n)
+            assert len(owner) == len(hashes) == (max(count - n + 1, 1) if count else 0)
+
+
 def test_vector_links_match_all_pairs(spark):
     draw = random.Random(3)
     centres = [[draw.gauss(0, 1) for _ in range(16)] for _ in range(30)]
