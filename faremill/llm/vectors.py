@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -17,48 +18,108 @@ TREES = 4
 LEAF_ROWS = 512
 #: Vectors on the driver from which the trees take their splits, at most.
 SAMPLE_ROWS = 20_000
+#: Directions that a node tries.
+TRIES = 4
+#: A split is worth its copies if its sides, raised to this power, sum to less than the node.
+SPLIT_POWER = 1.4
+#: Vectors of a leaf that are compared with each other, or with as many others, in one group.
+GROUP_ROWS = 4096
 BLOCK_ROWS = 1024
 
 
 class Forest:
-    """Random directions and median splits of a sample; a vector near a split goes to both sides."""
+    """Random directions and splits of a sample; a vector near a split goes to both sides.
 
-    def __init__(self, sample: list[list[float]], depth: int, margin: float):
-        self.depth, self.margin = depth, margin
+    Splits avoid places where many vectors lie, as all of these would be
+    copied.  A node that no split makes smaller at a fair number of copies,
+    such as a crowd of near copies narrower than the margin, stays a leaf.
+    """
+
+    def __init__(self, sample: list[list[float]], leaf_rows: float, margin: float):
+        self.margin = margin
         width = max(map(len, sample), default=1)
         rows = np.zeros((len(sample), width))
         for row, vector in zip(rows, sample, strict=True):
             row[: len(vector)] = vector
         rows /= np.linalg.norm(rows, axis=1, keepdims=True)
-        self.directions = np.random.default_rng(11).normal(size=(TREES, 2**depth - 1, width)).astype("float32")
-        self.directions /= np.linalg.norm(self.directions, axis=2, keepdims=True)
-        self.splits = np.zeros((TREES, 2**depth - 1))
-        for tree in range(TREES):
-            node = np.zeros(len(rows), dtype="int64")
-            for _ in range(depth):
-                along = np.einsum("ij,ij->i", rows, self.directions[tree, node])
-                for at in np.unique(node):
-                    self.splits[tree, at] = np.median(along[node == at])
-                node = 2 * node + 1 + (along > self.splits[tree, node])
+        draw = np.random.default_rng(11)
+        # The first nodes are the roots; a leaf has no sides.
+        members = [np.arange(len(rows))] * TREES
+        directions, splits, sides = [], [], []
+        for node in itertools.count():
+            if node == len(members):
+                break
+            own, members[node] = members[node], None
+            split = self.best_split(rows[own], draw) if len(own) > leaf_rows else None
+            if split is None:
+                directions.append(np.zeros(width, dtype="float32"))
+                splits.append(0.0)
+                sides.append((-1, -1))
+                continue
+            direction, at, along = split
+            directions.append(direction)
+            splits.append(at)
+            sides.append((len(members), len(members) + 1))
+            members += [own[along <= at + margin], own[along > at - margin]]
+        self.directions, self.splits, self.sides = np.array(directions), np.array(splits), np.array(sides)
+
+    def best_split(self, rows: np.ndarray, draw: np.random.Generator) -> tuple[np.ndarray, float, np.ndarray] | None:
+        """(direction, split, places along it) at the least cost, or None if none is worth its copies."""
+        directions = draw.normal(size=(TRIES, rows.shape[1])).astype("float32")
+        directions /= np.linalg.norm(directions, axis=1, keepdims=True)
+        best, least = None, float(len(rows)) ** SPLIT_POWER
+        for direction in directions:
+            along = rows @ direction
+            ordered = np.sort(along)
+            at = ordered[(np.linspace(0.02, 0.98, 49) * len(rows)).astype("int64")]
+            low = np.searchsorted(ordered, at + self.margin, side="right")
+            high = len(rows) - np.searchsorted(ordered, at - self.margin, side="right")
+            cost = low**SPLIT_POWER + high**SPLIT_POWER
+            k = cost.argmin()
+            if cost[k] < least:
+                best, least = (direction, at[k], along), cost[k]
+        return best
 
     def leaves(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(row, leaf) of every leaf that a unit vector falls in; leaves of different trees differ."""
-        directions = np.zeros((TREES, 2**self.depth - 1, vectors.shape[1]), dtype="float32")
-        shared = min(vectors.shape[1], self.directions.shape[2])
-        directions[:, :, :shared] = self.directions[:, :, :shared]
+        directions = np.zeros((len(self.directions), vectors.shape[1]), dtype="float32")
+        shared = min(vectors.shape[1], self.directions.shape[1])
+        directions[:, :shared] = self.directions[:, :shared]
         found = []
-        for tree in range(TREES):
-            row, node = np.arange(len(vectors)), np.zeros(len(vectors), dtype="int64")
-            for _ in range(self.depth):
-                off = np.einsum("ij,ij->i", vectors[row], directions[tree, node]) - self.splits[tree, node]
+        for root in range(TREES):
+            row, node = np.arange(len(vectors)), np.full(len(vectors), root)
+            while len(row):
+                ended = self.sides[node, 0] < 0
+                found.append((row[ended], node[ended]))
+                row, node = row[~ended], node[~ended]
+                off = np.einsum("ij,ij->i", vectors[row], directions[node]) - self.splits[node]
                 low, high = off <= self.margin, off > -self.margin
-                row, node = np.concatenate([row[low], row[high]]), np.concatenate([2 * node[low] + 1, 2 * node[high] + 2])
-            found.append((row, node * TREES + tree))
+                row, node = np.concatenate([row[low], row[high]]), np.concatenate([self.sides[node[low], 0], self.sides[node[high], 1]])
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
 
+def deal_leaves(routed: DataFrame, most: int = GROUP_ROWS) -> DataFrame:
+    """One row per vector and group that it is compared in, with ``leaf``, ``block``, ``low`` and ``high``.
+
+    A leaf of more than about ``most`` vectors is dealt into blocks.  Each two
+    blocks, and each block with itself, are a group (leaf, low, high), so all
+    pairs of the leaf meet once and no task holds the leaf.
+    """
+    dealt = routed.withColumn("leaf", F.explode("leaves"))
+    group = ["label", "size", "leaf"]
+    large = routed.select("label", "size", F.explode("leaves").alias("leaf")).groupBy(group).count().where(F.col("count") > most)
+    large = large.select(*group, F.ceil(F.col("count") / most).cast("int").alias("blocks"))
+    # Only leaves with many vectors are listed, so the list is short.
+    dealt = dealt.join(F.broadcast(large), group, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    dealt = dealt.withColumn("block", F.pmod(F.xxhash64("rep"), "blocks").cast("int"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("blocks", "other")
+
+
 def compare_leaf(f: pd.DataFrame, threshold: float) -> pd.DataFrame:
-    """Links within a leaf: per vector the copies it links with, and the smallest id it is joined to.
+    """Links within a group of a leaf: per vector the copies it links with, and the smallest id it is joined to.
+
+    In a group of two blocks only vectors of different blocks are compared.
 
     A pair that also meets in an earlier leaf is left to that one, so every
     link counts once.  Nothing is kept per pair but one bit.
@@ -71,12 +132,15 @@ def compare_leaf(f: pd.DataFrame, threshold: float) -> pd.DataFrame:
     earlier, codes = np.unique(np.concatenate(f["leaves"].to_numpy()), return_inverse=True)
     met = np.zeros((len(f), len(earlier)), dtype="float32")
     met[owner, codes] = 1
-    met = met[:, (earlier % TREES < leaf % TREES) | (earlier % TREES == leaf % TREES) & (earlier < leaf)]
+    met = met[:, earlier < leaf]
+    block, crossed = f["block"].to_numpy(), f["low"].iloc[0] != f["high"].iloc[0]
     copies = f["copies"].to_numpy()
     links, bits = np.zeros(len(f), dtype="int64"), []
     for i in range(0, len(f), BLOCK_ROWS):
         linked = (x[i : i + BLOCK_ROWS] @ x.T >= threshold) & (met[i : i + BLOCK_ROWS] @ met.T == 0)
         linked[np.arange(len(linked)), np.arange(i, i + len(linked))] = False
+        if crossed:
+            linked &= block[i : i + BLOCK_ROWS, None] != block
         links[i : i + BLOCK_ROWS] = linked @ copies
         bits.append(np.packbits(linked, axis=1))
     joined = np.arange(len(f))
@@ -105,11 +169,11 @@ def near_duplicate_vectors(
     or non-finite components link with nothing and are kept.  Equal vectors
     are compared once and counted as often as they occur.
 
-    Each tree halves the vectors again and again along random directions;
+    Each tree parts the vectors again and again along random directions;
     those within ``margin`` of a split go both ways.  The margin is the usual
     distance, along a direction, of two vectors just similar enough, so a tree
     parts few linked pairs and all trees together next to none.  Leaves are
-    compared in full, in double precision.
+    compared in full, in double precision, large ones block by block.
     """
     spark = vectors.sparkSession
     staging = Staging(spark)
@@ -119,9 +183,8 @@ def near_duplicate_vectors(
     classes = staging.write(sound.groupBy("label", "embedding").agg(F.min("id").alias("rep"), F.count("*").alias("copies")), "classes")
     largest = classes.groupBy("label").count().agg(F.max("count")).first()[0] or 0
     sample = classes.select("embedding", F.xxhash64("rep").alias("h")).orderBy("h").limit(SAMPLE_ROWS).collect()
-    depth = max(0, math.ceil(math.log2(max(1, min(largest / LEAF_ROWS, len(sample) / 16)))))
     width = max((len(r["embedding"]) for r in sample), default=1)
-    forest = Forest([r["embedding"] for r in sample], depth, math.sqrt((2 - 2 * threshold) / width))
+    forest = Forest([r["embedding"] for r in sample], max(16, LEAF_ROWS * len(sample) / max(1, largest)), math.sqrt((2 - 2 * threshold) / width))
     id_type = rows.schema["id"].dataType.simpleString()
     label_type = rows.schema["label"].dataType.simpleString()
 
@@ -132,15 +195,16 @@ def near_duplicate_vectors(
                 row, leaf = forest.leaves(x / np.linalg.norm(x, axis=1, keepdims=True))
                 order = np.argsort(row, kind="stable")
                 leaves = np.split(leaf[order], np.cumsum(np.bincount(row, minlength=len(part)))[:-1])
-                yield part.iloc[row].assign(size=size, leaf=leaf, leaves=[leaves[r] for r in row])
+                yield part.assign(size=size, leaves=leaves)
 
-    dealt = classes.mapInPandas(
-        route, f"label {label_type}, embedding {rows.schema['embedding'].dataType.simpleString()}, rep {id_type}, copies long, size int, leaf long, leaves array<bigint>"
+    routed = classes.mapInPandas(
+        route, f"label {label_type}, embedding {rows.schema['embedding'].dataType.simpleString()}, rep {id_type}, copies long, size int, leaves array<bigint>"
     )
-    found = dealt.groupBy("label", "size", "leaf").applyInPandas(
+    found = deal_leaves(staging.write(routed, "routed")).groupBy("label", "size", "leaf", "low", "high").applyInPandas(
         lambda f: compare_leaf(f, threshold), f"rep {id_type}, links long, joined {id_type}"
     )
     found = staging.write(found, "links")
+    staging.drop("routed")
     placed = connected_components(found, "rep", "joined", staging)
     counted = found.groupBy("rep").agg(F.sum("links").alias("links"))
     per_class = (

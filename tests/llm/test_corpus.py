@@ -3,7 +3,9 @@
 import random
 import re
 import zlib
+from collections import Counter
 
+import numpy as np
 import pytest
 
 from faremill.llm import fingerprints, language, mixing, packing, private, sharding, shingles, similarity, urls, vectors
@@ -142,6 +144,34 @@ def test_vector_links_match_all_pairs(spark):
     assert [got[i] for i in range(300, 304)] == [0] * 4
 
 
+def test_crowd_of_near_copies_is_copied_little_and_compared_in_blocks(spark):
+    draw = np.random.default_rng(4)
+    spread, crowd = draw.normal(size=(4000, 32)), draw.normal(size=32) + draw.normal(size=(2000, 32)) * 0.02
+    x = np.concatenate([spread, crowd])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    row, leaf = vectors.Forest(x.tolist(), 50, (0.04 / 32) ** 0.5).leaves(x)
+    assert np.bincount(row)[4000:].mean() < 3 * vectors.TREES
+    assert np.median(np.bincount(leaf)[np.unique(leaf)]) < 100
+    one_leaf = spark.range(600).selectExpr("1 label", "2 size", "id rep", "array(7L) leaves")
+    groups = {}
+    for r in vectors.deal_leaves(one_leaf, 100).collect():
+        groups.setdefault((r["low"], r["high"]), []).append((r["rep"], r["block"]))
+    assert len(groups) == 21 and max(map(len, groups.values())) < 300
+    met = Counter((a, b) for (low, high), g in groups.items() for a, i in g for b, j in g if a < b and (low == high or i != j))
+    assert len(met) == 600 * 599 // 2 and set(met.values()) == {1}
+
+
+def test_links_of_a_large_crowd_match_all_pairs(spark):
+    draw = np.random.default_rng(5)
+    x = draw.normal(size=16) + draw.normal(size=(5000, 16)) * 0.12
+    rows = spark.createDataFrame([(i, v, 0) for i, v in enumerate(x.tolist())], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in vectors.near_duplicate_vectors(rows).collect()}
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    expected = (x @ x.T >= 0.98).sum(axis=1) - 1
+    assert sum(expected) > 5000 and sum(got[i] for i in range(5000)) >= 0.999 * sum(expected)
+    assert all(got[i] <= n for i, n in enumerate(expected))
+
+
 def test_private_data_places_and_redaction(spark):
     # Invented addresses and numbers.
     text = "é mail a.b@example.com, card 4111 1111 1111 1111, not 4111 1111 1111 1112, +1 (555) 123-4567 at 10.0.0.255 or 10.0.0.256"
