@@ -183,6 +183,15 @@ def test_private_data_places_and_redaction(spark):
     assert clean[2] is None and clean[3] == ""
 
 
+def test_common_private_data_in_loose_forms_is_found(spark):
+    # Invented names and numbers.
+    forms = ["call 555 234 {:04d} now", "write to jane{} (at) example.com. Then", "fax: 0{:07d}12 here", "order 1234{:06d} came", "sure a{}@example.com"]
+    rows = [(i, forms[i % 5].format(i)) for i in range(400)]
+    clean = {r["doc_id"]: r["text"] for r in private.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    wanted = ["call <phone> now", "write to <email>. Then", "fax: <phone> here", None, "sure <email>"]
+    assert clean == {i: wanted[i % 5] or text for i, text in rows}
+
+
 def test_fingerprints_of_equal_texts_and_edits(documents, texts, empty):
     got = {r["doc_id"]: r for r in fingerprints.fingerprint_edits(documents).collect()}
     assert len(got) == len(texts)
