@@ -106,15 +106,15 @@ def drop_lone(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(held, columns=["key", "set"])
 
 
-def mark_of(docs: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """A document's word and bit in the bitmap."""
-    place = pd.util.hash_array(docs.to_numpy()) % np.uint64(MARKS)
+def mark_of(rows: pd.Series) -> tuple[np.ndarray, np.ndarray]:
+    """The word and bit in the bitmap of a row's hash."""
+    place = rows.to_numpy().view("uint64") % np.uint64(MARKS)
     return (place >> np.uint64(6)).astype("int64"), (np.uint64(1) << (place & np.uint64(63))).view("int64")
 
 
 def mark(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for f in frames:
-        word, bits = mark_of(f["doc"])
+        word, bits = mark_of(f["row"])
         yield pd.DataFrame({"word": word, "bits": bits})
 
 
@@ -123,7 +123,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
 
     Documents link when the Jaccard similarity of their shingle sets is at
     least ``percent`` hundredths; a component is named by its smallest key.
-    Null and wordless texts have an empty set and link with nothing.
+    Null and wordless texts have an empty set and link with nothing.  Keys may
+    be null or repeated: every row is returned once.
 
     Equal sets are one node from the start.  Sets that share a key are first
     compared with one of them, the key's pivot, which joins groups of copies
@@ -131,25 +132,24 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     each other, so no link is lost.
     """
     staging = Staging(documents.sparkSession)
-    rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"))
-    doc_type = rows.schema["doc"].dataType.simpleString()
+    # Keys stay out of pandas, which turns integers beside a null into floats; a hash of the row is never null.
+    rows = documents.select(F.col(key).alias("doc"), F.col(text).alias("text"), F.xxhash64(key, text).alias("row"))
 
     def sets_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         owner, hashes = shingle_sets(texts, words)
         sizes = np.bincount(owner, minlength=len(texts))
         return owner, hashes, sizes, mix(sum_by(owner, mix(hashes), len(texts)) + sizes.astype("uint64")).view("int64")
 
-    def measure(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            texts = [t or "" for t in f["text"]]
-            for part in slices(texts):
-                owner, hashes, sizes, name = sets_of(texts[part])
-                bits = np.bincount(owner * OUTLINE_BITS + (mix(hashes) % np.uint64(OUTLINE_BITS)).view("int64"), minlength=len(sizes) * OUTLINE_BITS)
-                bits = (bits & 1).astype("uint8").reshape(len(sizes), OUTLINE_BITS)
-                yield pd.DataFrame({
-                    "doc": f["doc"].iloc[part].to_numpy(), "n_shingles": sizes, "set": name,
-                    "outline": [*np.packbits(bits, axis=1).view("int64")],
-                })
+    @F.pandas_udf("n_shingles long, set long, outline array<bigint>")
+    def measure(given: pd.Series) -> pd.DataFrame:
+        texts = [t or "" for t in given]
+        found = [pd.DataFrame({"n_shingles": np.zeros(0, dtype="int64"), "set": np.zeros(0, dtype="int64"), "outline": []})]
+        for part in slices(texts):
+            owner, hashes, sizes, name = sets_of(texts[part])
+            bits = np.bincount(owner * OUTLINE_BITS + (mix(hashes) % np.uint64(OUTLINE_BITS)).view("int64"), minlength=len(sizes) * OUTLINE_BITS)
+            bits = (bits & 1).astype("uint8").reshape(len(sizes), OUTLINE_BITS)
+            found.append(pd.DataFrame({"n_shingles": sizes, "set": name, "outline": [*np.packbits(bits, axis=1).view("int64")]}))
+        return pd.concat(found[1:] or found, ignore_index=True)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -166,7 +166,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
                 of, keys = plan.keys(owner, hashes, sizes)
                 yield pd.DataFrame({"key": keys.view("int64"), "set": name[of]})
 
-    measured = staging.write(rows.mapInPandas(measure, f"doc {doc_type}, n_shingles long, set long, outline array<bigint>"), "measured")
+    measured = staging.write(rows.select("doc", "row", measure("text").alias("found")), "measured").select("doc", "row", "found.*")
     counted = rows.select("text").mapInPandas(count, "hash long, sets long").groupBy("hash").agg(F.sum("sets").alias("sets"))
     frequent = np.array(sorted(counted.orderBy(F.desc("sets"), "hash").limit(FREQUENT).collect()), dtype="int64").reshape(-1, 2)
     plan = JoinPlan(percent, frequent[:, 0].astype("uint64"), frequent[:, 1])
@@ -177,24 +177,25 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     first = staging.write(members.where("set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct(), "first")
 
     # One document stands for each set of a list.
-    known = lists.select("set").distinct().join(measured, "set").groupBy("set").agg(F.min(F.struct("doc", "n_shingles", "outline")).alias("as"))
-    known = staging.write(known.select("set", "as.doc", F.col("as.n_shingles").alias("size"), "as.outline"), "known")
+    known = lists.select("set").distinct().join(measured, "set").groupBy("set").agg(F.min(F.struct("row", "n_shingles", "outline")).alias("as"))
+    known = staging.write(known.select("set", "as.row", F.col("as.n_shingles").alias("size"), "as.outline"), "known")
 
     def spelled(sets: DataFrame) -> DataFrame:
         """The shingles of some sets, read from their documents' texts.
 
         A bitmap of fixed size tells every task which documents to read, so no
-        text is shuffled.  It may let others through, which join nothing.
+        text is shuffled.  It may let others through, which join nothing or,
+        as copies with the same key or by chance, repeat a set.
         """
-        marks = known.join(sets, "set").select("doc").mapInPandas(mark, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
+        marks = known.join(sets, "set").select("row").mapInPandas(mark, "word long, bits long").groupBy("word").agg(F.bit_or("bits").alias("bits"))
         bitmap = np.zeros(MARKS // 64, dtype="int64")
         for row in marks.collect():
             bitmap[row["word"]] = row["bits"]
 
         def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
-                word, bit = mark_of(f["doc"])
-                f = f[(bitmap[word] & bit != 0) & f["text"].notna()]
+                word, bit = mark_of(f["row"])
+                f = f[(bitmap[word] & bit != 0) & f["text"].notna()].drop_duplicates("row")
                 for part in slices(f["text"].tolist()):
                     _, hashes, sizes, name = sets_of(f["text"].iloc[part].tolist())
                     yield pd.DataFrame({"set": name, "shingles": np.split(hashes.view("int64"), np.cumsum(sizes)[:-1])})
@@ -214,6 +215,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         side = lambda c: whole.select(F.col("set").alias(c), F.col("shingles").alias(f"shingles_{c}"))
         rough = staging.write(rough.distinct(), f"{name}-rough")
         whole = staging.write(spelled(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct()), f"{name}-sets")
+        if not whole.groupBy("set").count().where("count > 1").isEmpty():
+            whole = whole.dropDuplicates(["set"])
         full = rough.join(side("a"), "a").join(side("b"), "b")
         full = full.withColumn("common", F.size(F.array_intersect("shingles_a", "shingles_b")))
         union = F.size("shingles_a") + F.size("shingles_b") - F.col("common")
@@ -227,7 +230,7 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     placed = connected_components(near, "a", "b", staging, "near-graph")
     apart = members.join(placed.withColumnRenamed("node", "set"), "set", "left").select("key", "set", "pivot", F.coalesce("component", "set").alias("component"))
     split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = apart.join(split, "key").where("set <> pivot").drop("pivot").join(known.drop("doc"), "set")
+    apart = apart.join(split, "key").where("set <> pivot").drop("pivot").join(known.drop("row"), "set")
     # Outlines travel with the lists, so pairs are told apart where they meet and never stored.
     apart = staging.write(apart, "apart")
     a, b = apart.alias("x"), apart.alias("y")
@@ -235,7 +238,8 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     far = links(other.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), "far")
     placed = connected_components(near.union(far), "a", "b", staging, "graph")
 
-    joined = measured.where("n_shingles > 0").join(placed.withColumnRenamed("node", "set"), "set", "left").select("doc", F.coalesce("component", "set").alias("component"))
+    joined = measured.where("n_shingles > 0").join(placed.withColumnRenamed("node", "set"), "set", "left")
+    joined = joined.select("doc", "n_shingles", F.coalesce("component", "set").alias("component"))
     smallest = joined.groupBy("component").agg(F.min("doc").alias("component_id"))
-    named = joined.join(smallest, "component").select("doc", "component_id")
-    return measured.join(named, "doc", "left").select(F.col("doc").alias(key), "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
+    named = joined.join(smallest, "component").select("doc", "n_shingles", F.coalesce("component_id", "doc").alias("component_id"))
+    return named.union(measured.where("n_shingles = 0").select("doc", "n_shingles", F.col("doc").alias("component_id"))).withColumnRenamed("doc", key)

@@ -124,6 +124,16 @@ def test_similar_documents_match_all_pairs(documents, texts, empty):
     assert similarity.similar_documents(empty).count() == 0
 
 
+def test_similar_documents_with_null_and_repeated_ids(spark):
+    base = [words(100 + i, 60) for i in range(20)]
+    rows = [(2**60 + i, " ".join(w)) for i, w in enumerate(base)] + [(2**60 + 100 + i, " ".join([*w, "more"])) for i, w in enumerate(base)]
+    odd = [(None, None), (None, " ".join(base[3])), (5, "alone here"), (5, "alone here"), (5, "")]
+    found = similarity.similar_documents(spark.createDataFrame(rows + odd, "doc_id long, text string").coalesce(1)).collect()
+    got = Counter((r["doc_id"], r["component_id"]) for r in found)
+    expected = Counter((i, 2**60 + (i - 2**60) % 100) for i, _ in rows) + Counter({(None, None): 1, (None, 2**60 + 3): 1, (5, 5): 3})
+    assert got == expected
+
+
 def test_shingles_of_one_short_text_alone():
     for count in range(7):
         for n in range(1, 7):
