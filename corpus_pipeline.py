@@ -20,9 +20,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates (five-word shingles, 80 %)."""
-    groups = similarity.similar_documents(docs, percent=80, words=5)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Keep the document with the smallest id of every group of near duplicates (five-word shingles, 80 %).
+
+    Ids may be null, which come last, or repeated.
+    """
+    rows = Staging(spark).number(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    groups = similarity.similar_documents(rows.withColumn("_order", order), percent=80, words=5, key="_order")
+    first = groups.where("_order._row = component_id._row").select("_order._row")
+    return rows.join(first, "_row", "left_semi").select(docs.columns)
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,8 +38,11 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target words."""
-    copies = mixing.mix_sources(docs).where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return docs.join(copies, "doc_id").select(docs.columns)
+    rows = Staging(spark).number(docs)
+    named = rows.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
+    copies = mixing.mix_sources(named, key="_key", row="_row").where("copies > 0")
+    copies = copies.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return rows.join(copies, "_row").select(docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

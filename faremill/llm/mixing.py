@@ -69,7 +69,7 @@ def round_in_pairs(chances: list[float], sizes: list[int], seed: str) -> list[fl
 
 def mix_sources(
     documents: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, most: int = 2,
-    key: str = "doc_id", text: str = "text", source: str = "source",
+    key: str = "doc_id", text: str = "text", source: str = "source", row: str | None = None,
 ) -> DataFrame:
     """Return (key, source, size, source_size, target, copies) for every document.
 
@@ -80,11 +80,12 @@ def mix_sources(
     single leftovers are rounded in the next level's groups, until a source
     has one.  A source's words so miss its target by one document at most.
     The per-source totals are held on the driver: sources are few.  Draws are
-    seeded by group and keys ordered, so reruns agree.
+    seeded by group and keys ordered, so reruns agree.  ``row`` names a number
+    that is returned too and tells rows of equal keys apart.
     """
     staging = Staging(documents.sparkSession)
     rows = staging.write(
-        documents.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size")), "sizes"
+        documents.select(F.col(key).alias("key"), F.col(source).alias("source"), word_count(F.col(text)).alias("size"), (F.col(row) if row else F.lit(0)).cast("long").alias("row")), "sizes"
     )
     totals = {r["source"]: (r["size"], r["n"]) for r in rows.groupBy("source").agg(F.sum("size").alias("size"), F.count("*").alias("n")).collect()}
     order = sorted(totals, key=lambda s: (s is None, s or ""))
@@ -106,7 +107,7 @@ def mix_sources(
             )
 
     key_type = rows.schema["key"].dataType.simpleString()
-    schema = f"key {key_type}, source string, size long, source_size long, target double, copies long, chance double, groups long"
+    schema = f"key {key_type}, source string, size long, row long, source_size long, target double, copies long, chance double, groups long"
     due_rows = rows.mapInPandas(begin, schema).withColumn("part", F.pmod(F.xxhash64("key", "size"), "groups"))
 
     def settle(group: tuple, f: pd.DataFrame) -> pd.DataFrame:
@@ -133,4 +134,5 @@ def mix_sources(
     return result.select(
         F.col("key").alias(key), F.col("source").alias(source), "size", "source_size", "target",
         (F.col("copies") + F.col("chance").cast("long")).alias("copies"),
+        *([F.col("row").alias(row)] if row else []),
     )

@@ -7,6 +7,7 @@ was running, and several later steps read the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from faremill.sources.storage import shared_scratch_dir
 
@@ -30,6 +31,10 @@ class Staging:
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def number(self, df: DataFrame, name: str = "rows") -> DataFrame:
+        """Write ``df`` with a unique ``_row``, which stays the same however often the rows are read."""
+        return self.write(df.withColumn("_row", F.monotonically_increasing_id()), name)
+
     def drop(self, name: str) -> None:
         """Remove a table that this object wrote."""
         if name in self.written:

@@ -8,6 +8,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from faremill.llm import fingerprints, language, mixing, packing, private, sharding, shingles, similarity, urls, vectors
 from faremill.llm.components import connected_components
 from faremill.llm.staging import Staging
@@ -134,6 +135,18 @@ def test_similar_documents_with_null_and_repeated_ids(spark):
     assert got == expected
 
 
+def test_pipeline_stages_keep_rows_with_null_and_repeated_ids(spark):
+    rows = [(i, " ".join(words(200 + n, 40)), "en", "a", 0) for n, i in enumerate([None, None, 7, 7, 7, 8])]
+    docs = spark.createDataFrame([*rows, (None, rows[5][1], "en", "a", 0)], "doc_id long, text string, lang string, source string, n_chars long")
+    texts_of = lambda df: Counter((r["doc_id"], r["text"]) for r in df.collect())
+    once = Counter((r[0], r[1]) for r in rows)
+    assert texts_of(corpus_pipeline.keep_one_of_each_group(spark, docs, "")) == once
+    only = docs.limit(6)
+    assert texts_of(corpus_pipeline.redact_private_data(spark, only, "")) == once
+    mixed = texts_of(corpus_pipeline.mix_sources(spark, only, ""))
+    assert set(mixed) == set(once) and sum(mixed.values()) == 9 and max(mixed.values()) == 2
+
+
 def test_shingles_of_one_short_text_alone():
     for count in range(7):
         for n in range(1, 7):
