@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from faremill.llm import fingerprints, language, mixing, packing, private, repeats, sharding, similarity, urls, vectors
+from faremill.llm import (
+    fingerprints, language, mixing, packing, private, repeats, resampling, sharding, shortest_first, similarity, urls, vectors, whitening,
+)
 
 SHARDS = 40
 URL_RULES = (
@@ -74,3 +76,19 @@ def private_spans(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without strings of 100 bytes that occur earlier."""
     return repeats.remove_repeats(table(spark, folder, "documents"))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the longer documents, drawn towards the words of the benchmark texts."""
+    return resampling.resample_towards(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The embeddings along their 16 main components, whitened."""
+    return whitening.whiten_vectors(table(spark, folder, "embeddings"))
+
+
+def full_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents packed into full training sequences of 2048 tokens, with a checksum of each piece's ids."""
+    packed = shortest_first.pack_shortest_first(table(spark, folder, "documents"))
+    return packed.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
