@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
+from typing import AnyStr
 
 CHARS_AT_ONCE = 1_000_000
 
@@ -17,3 +19,12 @@ def slices(texts: Sequence[str], rows: int = 4_096, chars: int = CHARS_AT_ONCE)
         held += len(text)
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+def parts(text: AnyStr, gap: re.Pattern[AnyStr]) -> Iterator[AnyStr]:
+    """A text in parts of about ``CHARS_AT_ONCE`` that end at a match of ``gap``, which is left out."""
+    start = 0
+    while cut := gap.search(text, start + CHARS_AT_ONCE):
+        yield text[start : cut.start()]
+        start = cut.end()
+    yield text[start:]

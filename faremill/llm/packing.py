@@ -23,6 +23,13 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 GROUPS = 1024
 
 
+def byte_letters() -> dict[str, int]:
+    """The byte behind each letter that byte-level vocabularies are written in."""
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in set(shown)]
+    return {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+
+
 @functools.lru_cache(maxsize=2)
 def byte_encoding(path: str):
     """The encoder of a byte-level BPE vocabulary file, whose ids are its merge ranks.
@@ -33,9 +40,7 @@ def byte_encoding(path: str):
 
     with open(path, encoding="utf-8") as f:
         vocabulary = json.load(f)["model"]["vocab"]
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in set(shown)]
-    byte_of = {chr(b): b for b in shown} | {chr(256 + i): b for i, b in enumerate(hidden)}
+    byte_of = byte_letters()
     ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
     ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
     return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

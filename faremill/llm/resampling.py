@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from faremill.llm.batches import CHARS_AT_ONCE
+from faremill.llm.batches import parts
 from faremill.llm.staging import Staging
 
 #: What lies between words: all ASCII but digits and lower-case letters.
@@ -45,22 +45,13 @@ class Buckets(dict):
         return bucket
 
 
-def text_parts(text: str) -> Iterator[str]:
-    """A text in parts of about bounded length that end between words."""
-    start = 0
-    while cut := GAPS.search(text, start + CHARS_AT_ONCE):
-        yield text[start : cut.start()]
-        start = cut.end()
-    yield text[start:]
-
-
 def run_buckets(text: str, longest_run: int, buckets: Buckets) -> tuple[int, np.ndarray]:
     """The number of words, and the bucket of every run of 1 to ``longest_run`` consecutive words."""
     text = text.encode().lower().decode()  # of bytes, only A-Z change
     if longest_run > 1:
         text = GAPS.sub(" ", text)  # a run's words are joined by one space
     count, found, carried = 0, [], []
-    for part in text_parts(text):
+    for part in parts(text, GAPS):
         part = " ".join([*carried, part])
         words = word_splitter().pre_tokenize_str(part)
         held = len(carried)  # words of the part before, whose own runs are counted

@@ -4,7 +4,10 @@ from __future__ import annotations
 
 import functools
 import heapq
+import itertools
+import json
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -12,34 +15,82 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from faremill.llm.batches import parts, slices
 from faremill.llm.numbering import number_rows
+from faremill.llm.packing import byte_letters
 from faremill.llm.staging import Staging
 
-#: Ids of distinct words that a task remembers, and the longest of these words in bytes.
+#: Distinct words whose ids a task remembers.
 KNOWN_WORDS = 500_000
-LONGEST_KNOWN = 100
+WORD_END = "</w>"
+#: How whole-word vocabularies of this kind split a text, and the same for lower-case words that are PLAIN.
+SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+PLAIN_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\n\p{L}\p{N}]+"
+#: Latin letters, digits and signs, without zero bytes and white space: their normal form is themselves.
+PLAIN = re.compile("[\x01-\x84\x86-\x9f\xa1-\u024f]+")
+SPACE = re.compile(rb"\s")
 
 
-class WordIds(dict):
-    """The ids of what stands between white space, as little-endian 32-bit numbers.
+class WordIds:
+    """The ids of texts, as little-endian 32-bit numbers.
 
     Vocabularies of whole words drop white space and encode what lies between
-    on its own, so a word is encoded once however often it occurs.
+    on its own, so a word is encoded once however often it occurs.  Plain
+    words go to tiktoken, which gives the same ids in a fraction of the time.
     """
 
     def __init__(self, path: str):
+        import regex
         from tokenizers import Tokenizer
 
-        super().__init__()
+        self.known: dict[bytes, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
-
-    def __missing__(self, word: bytes) -> bytes:
-        ids = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= LONGEST_KNOWN:
-            if len(self) >= KNOWN_WORDS:
-                self.clear()
-            self[word] = ids
-        return ids
+        with open(path, encoding="utf-8") as f:
+            file = json.load(f)
+        self.added = [token["content"] for token in file["added_tokens"]]
+        splits = file["pre_tokenizer"].get("pretokenizers", [{}])[0].get("pattern", {}).get("Regex")
+        self.plain = None
+        if file["model"]["end_of_word_suffix"] == WORD_END and splits == SPLIT_PATTERN:
+            self.plain = self.plain_encoding(file["model"]["vocab"])
+            self.parts = regex.compile(PLAIN_PARTS)
+
+    def plain_encoding(self, vocabulary: dict[str, int]):
+        """An encoding of parts that end with a zero byte, which stands for the mark of a word's end."""
+        import tiktoken
+
+        byte_of = byte_letters()
+        spelled = {token: (token.removesuffix(WORD_END), b"\0" * token.endswith(WORD_END)) for token in vocabulary}
+        ranks = {bytes(map(byte_of.get, word)) + end: vocabulary[t] for t, (word, end) in spelled.items() if all(c in byte_of for c in word)}
+        return tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
+
+    def learn(self, words: set[bytes]) -> None:
+        spelled = {word: word.decode() for word in words}
+        plain = [w for w, s in spelled.items() if self.plain and PLAIN.fullmatch(s) and not any(token in s for token in self.added)]
+        if plain:
+            # One call for all; line feeds tell the words apart.
+            lines = self.parts.sub("\\g<0>\0", "\n".join([*map(spelled.pop, plain), ""]).lower())
+            ids = np.array(self.plain.encode_ordinary(lines), dtype="<u4")
+            ends = np.flatnonzero(ids == self.plain.encode_single_token(b"\n")) * 4
+            data = ids.tobytes()
+            self.known.update(zip(plain, map(data.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())), strict=True))
+        for word, s in spelled.items():
+            self.known[word] = np.array(self.tokenizer.encode(s, add_special_tokens=False).ids, dtype="<u4").tobytes()
+
+    def look_up(self, texts: list[list[bytes]]) -> list[bytes]:
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        self.learn(set(itertools.chain.from_iterable(texts)).difference(self.known))
+        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        found = []
+        for part in slices(texts):
+            batch = [t.encode() for t in texts[part]]  # bytes are split at ASCII white space only
+            if len(batch) > 1:
+                found += self.look_up([t.split() for t in batch])
+            else:
+                found.append(b"".join(self.look_up([p.split()])[0] for p in parts(batch[0], SPACE)))
+        return found
 
 
 @functools.lru_cache(maxsize=2)
@@ -52,9 +103,8 @@ def token_ids(text: Column, vocabulary: str, end_id: int) -> Column:
 
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        ids, end = known_words(vocabulary), np.array([end_id], dtype="<u4").tobytes()
-        # Bytes are split at ASCII white space only.
-        return pd.Series([b"".join([*map(ids.__getitem__, (t or "").encode().split()), end]) for t in texts])
+        end = np.array([end_id], dtype="<u4").tobytes()
+        return pd.Series([ids + end for ids in known_words(vocabulary).encode([t or "" for t in texts])], dtype="object")
 
     return encode(text)
 

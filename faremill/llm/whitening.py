@@ -31,7 +31,8 @@ def add_up(blocks: DataFrame) -> np.ndarray:
         for f in frames:
             for row, values in zip(f["row"], f["values"], strict=True):
                 sums[row] = sums[row] + values if row in sums else values
-        yield pd.DataFrame({"row": list(sums), "values": list(sums.values())})
+        if sums:
+            yield pd.DataFrame({"row": list(sums), "values": list(sums.values())})
 
     rows = blocks.repartition("row").mapInPandas(add, blocks.schema).collect()
     return np.array([r["values"] for r in sorted(rows)])
