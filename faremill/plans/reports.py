@@ -14,6 +14,7 @@ minutes, 100 miles and 6 passengers.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from dataclasses import replace
 
@@ -23,7 +24,7 @@ from faremill.config import DEFAULT_CONFIG
 from faremill.operators import cleaning, profile
 from faremill.operators.cleaning import CLEAN_TRIPS_CTES, clean_trips_ctes
 from faremill.operators.relational import join_zone_names
-from faremill.plans import analyses, comparisons, dashboard, jobs, marts
+from faremill.plans import analyses, comparisons, dashboard, fleet, jobs, marts
 from faremill.plans.marts import ZONE_NAMES_CTE
 from faremill.schema import CLEAN_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from faremill.sources.storage import read_clean_table, shared_scratch_dir
@@ -427,6 +428,37 @@ def zone_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     return analyses.zone_hour_heatmap(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
 
 
+# ---------------------------------------------------------------------------
+# Fleet planning
+# ---------------------------------------------------------------------------
+
+
+def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected pickups per zone and hour of the month's last seven days, beside those that came."""
+    return fleet.zone_demand_forecast(clean_trips_plan(spark, data_dir), DEFAULT_CONFIG, days=7)
+
+
+def zone_fleet_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop-offs against pickups per zone and hour of day, with names."""
+    return fleet.zone_fleet_balance(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occupied cabs per borough at each minute of the month."""
+    return fleet.trips_under_way(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir), DEFAULT_CONFIG)
+
+
+def idle_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean minutes from a drop-off to the zone's next pickup, per zone and hour, with names."""
+    return fleet.idle_gaps(clean_trips_plan(spark, data_dir), zone_lookup(spark, data_dir))
+
+
+def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Zones and dates with unusual demand, from the first date with four weeks of history to the end of February."""
+    first, last = dt.date(2025, 1, 29), dt.date(2025, 2, 28)
+    return fleet.demand_anomalies(both_months(spark, data_dir), zone_lookup(spark, data_dir), first, last)
+
+
 # ---------------------------------------------------------------------------
 # Profiles of the clean table
 # ---------------------------------------------------------------------------

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "trip_redeliveries", "taxi_zones")
+TABLES = ("trip_records", "trip_records_february", "trip_redeliveries", "taxi_zones")
 
 
 def data_root() -> str:
