@@ -24,7 +24,7 @@ from faremill.config import DEFAULT_CONFIG
 from faremill.operators import cleaning, profile
 from faremill.operators.cleaning import CLEAN_TRIPS_CTES, clean_trips_ctes
 from faremill.operators.relational import join_zone_names
-from faremill.plans import analyses, comparisons, dashboard, fleet, jobs, marts
+from faremill.plans import analyses, comparisons, dashboard, fleet, increments, jobs, marts
 from faremill.plans.marts import ZONE_NAMES_CTE
 from faremill.schema import CLEAN_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from faremill.sources.storage import read_clean_table, shared_scratch_dir
@@ -187,6 +187,23 @@ def multi_month_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.refresh_months(spark, deliveries, zone_lookup(spark, data_dir), shared_scratch_dir(spark))
 
 
+def mart_increments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring the month's stored marts up to date with the re-publication; returns every mart row before and after."""
+    out, zones = shared_scratch_dir(spark), zone_lookup(spark, data_dir)
+    clean_path = f"{out}/clean_trips"
+    jobs.clean_month(spark, table_path(data_dir, TRIP_TABLE), clean_path, DEFAULT_CONFIG)
+    increments.build_incremental_marts(read_clean_table(spark, clean_path), zones, out)
+    return increments.redeliver_marts(spark, table_path(data_dir, REDELIVERY_TABLE), clean_path, zones, out, DEFAULT_CONFIG)
+
+
+def zone_duration_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typical trip durations per pickup zone and hour, from summaries written per date."""
+    path = f"{shared_scratch_dir(spark)}/duration_sketches"
+    sketches = increments.duration_sketches(clean_trips_plan(spark, data_dir))
+    increments.store_dates(sketches, path)
+    return increments.zone_duration_quartiles(increments.stored_dates(spark, path, sketches), zone_lookup(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Comparisons between deliveries
 # ---------------------------------------------------------------------------
