@@ -21,9 +21,11 @@ from faremill.llm.staging import Staging
 #: Frequent shingles whose counts order the lists, at most; the order only saves work.
 FREQUENT = 200_000
 #: Sets of one batch that hold a shingle before it is counted as a candidate for these.
-SEEN_OFTEN = 5
+SEEN_OFTEN = 3
 #: Bits of the outline by which most pairs are told apart; each tells if an odd number of shingles falls on it.
 OUTLINE_BITS = 2048
+#: Members of a list that the others are compared with, one after the other, before all that are still apart.
+PIVOTS = 3
 #: Bits of the bitmap of documents to read again: 2 MB, whatever their number.
 MARKS = 1 << 24
 
@@ -127,9 +129,9 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     be null or repeated: every row is returned once.
 
     Equal sets are one node from the start.  Sets that share a key are first
-    compared with one of them, the key's pivot, which joins groups of copies
-    without comparing all pairs.  What is then still apart is compared with
-    each other, so no link is lost.
+    compared with one of them, the key's pivot, then those still apart with
+    another: this joins groups of near copies without comparing all pairs.
+    What no pivot joins is compared with each other, so no link is lost.
     """
     staging = Staging(documents.sparkSession)
     # Keys stay out of pandas, which turns integers beside a null into floats; a hash of the row is never null.
@@ -172,10 +174,6 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     plan = JoinPlan(percent, frequent[:, 0].astype("uint64"), frequent[:, 1])
     filed = rows.select("text").mapInPandas(file, "key long, set long").repartitionByRange("key", "set").sortWithinPartitions("key", "set")
     lists = staging.write(filed.mapInPandas(drop_lone, "key long, set long"), "lists")
-    pivots = lists.groupBy("key").agg(F.min("set").alias("pivot"), F.max("set").alias("last")).where("pivot < last").drop("last")
-    members = lists.join(pivots, "key")
-    first = staging.write(members.where("set <> pivot").select(F.col("pivot").alias("a"), F.col("set").alias("b")).distinct(), "first")
-
     # One document stands for each set of a list.
     known = lists.select("set").distinct().join(measured, "set").groupBy("set").agg(F.min(F.struct("row", "n_shingles", "outline")).alias("as"))
     known = staging.write(known.select("set", "as.row", F.col("as.n_shingles").alias("size"), "as.outline"), "known")
@@ -192,15 +190,19 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         for row in marks.collect():
             bitmap[row["word"]] = row["bits"]
 
+        @F.pandas_udf("boolean")
+        def marked(row: pd.Series) -> pd.Series:
+            word, bit = mark_of(row)
+            return pd.Series(bitmap[word] & bit != 0)
+
         def spell(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for f in frames:
-                word, bit = mark_of(f["row"])
-                f = f[(bitmap[word] & bit != 0) & f["text"].notna()].drop_duplicates("row")
+                f = f[f["text"].notna()].drop_duplicates("row")
                 for part in slices(f["text"].tolist()):
                     _, hashes, sizes, name = sets_of(f["text"].iloc[part].tolist())
                     yield pd.DataFrame({"set": name, "shingles": np.split(hashes.view("int64"), np.cumsum(sizes)[:-1])})
 
-        return rows.mapInPandas(spell, "set long, shingles array<bigint>")
+        return rows.where(marked("row")).mapInPandas(spell, "set long, shingles array<bigint>")
 
     def alike(a: str, b: str) -> Column:
         """Whether two outlines leave it open that the sets are similar enough.
@@ -224,19 +226,34 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         staging.drop(f"{name}-sets")
         return near
 
-    a, b = known.alias("x"), known.alias("y")
-    first = first.join(a, F.col("a") == F.col("x.set")).join(b, F.col("b") == F.col("y.set")).where(alike("x", "y"))
-    near = links(first.select("a", "b"), "near")
-    placed = connected_components(near, "a", "b", staging, "near-graph")
-    apart = members.join(placed.withColumnRenamed("node", "set"), "set", "left").select("key", "set", "pivot", F.coalesce("component", "set").alias("component"))
-    split = apart.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
-    apart = apart.join(split, "key").where("set <> pivot").drop("pivot").join(known.drop("row"), "set")
+    found: list[DataFrame] = []
+    rest, placed = lists, known.select(F.col("set").alias("node"), F.col("set").alias("component"))
+
+    def still_apart() -> DataFrame:
+        """The lists whose members are not all joined yet, with the smallest member as pivot."""
+        placed_rest = rest.join(placed.withColumnRenamed("node", "set"), "set", "left").select("key", "set", F.coalesce("component", "set").alias("component"))
+        ends = placed_rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min(F.struct("set", "component")).alias("pivot"))
+        return placed_rest.join(ends.where("low < high").select("key", "pivot"), "key")
+
+    for turn in range(PIVOTS):
+        apart = staging.write(still_apart(), f"apart-{turn}")
+        staging.drop("lists" if turn == 0 else f"apart-{turn - 1}")
+        pairs = apart.where("component <> pivot.component").select(F.col("pivot.set").alias("a"), F.col("set").alias("b")).distinct()
+        pairs = pairs.join(known.alias("x"), F.col("a") == F.col("x.set")).join(known.alias("y"), F.col("b") == F.col("y.set")).where(alike("x", "y"))
+        near = links(pairs.select("a", "b"), f"near-{turn}")
+        rest = apart.where("set <> pivot.set").select("key", "set")
+        if near.isEmpty():
+            break
+        found.append(near)
+        placed = connected_components(reduce(DataFrame.union, found), "a", "b", staging, f"graph-{turn}")
     # Outlines travel with the lists, so pairs are told apart where they meet and never stored.
-    apart = staging.write(apart, "apart")
+    apart = staging.write(still_apart().drop("pivot").join(known.drop("row"), "set"), "apart")
     a, b = apart.alias("x"), apart.alias("y")
     other = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & alike("x", "y"))
     far = links(other.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), "far")
-    placed = connected_components(near.union(far), "a", "b", staging, "graph")
+    placed = connected_components(reduce(DataFrame.union, [*found, far]), "a", "b", staging, "graph")
+    for name in ("apart", f"apart-{turn}", "known"):
+        staging.drop(name)
 
     joined = measured.where("n_shingles > 0").join(placed.withColumnRenamed("node", "set"), "set", "left")
     joined = joined.select("doc", "n_shingles", F.coalesce("component", "set").alias("component"))
