@@ -232,3 +232,36 @@ def test_url_rules_and_blocked_aliases(spark):
         1: ("shop.net", "net/es/", "block"), 2: ("mirror.org", None, "block"), 3: ("www.example.com", "www.example.com/en/", "allow"),
         4: ("example.com", "example.com/en/", "block"), 5: ("", None, "allow"), 6: ("", None, "allow"),
     }
+
+
+def test_language_stage_fills_in_languages_and_needs_none(spark):
+    """Made-up documents; the extra columns have the names that the stage works with."""
+    english, french = "the house and the garden are old", "la maison et le jardin sont vieux"
+    schema = "doc_id long, text string, lang string, source string, score string, lang_pred string, document string"
+    rows = [(1, english, "en"), (2, french, "fr"), (3, english + " too", None), (None, french, None), (5, " 12 ", "en"), (6, None, None)]
+    docs = spark.createDataFrame([(*r, "a", "x", "y", "z") for r in rows], schema)
+    got = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert got.columns == docs.columns
+    assert {tuple(r) for r in got.collect()} == {(i, t, lang, "a", "x", "y", "z") for i, t, lang in [(1, english, "en"), (2, french, "fr"), (3, english + " too", "en"), (None, french, "fr")]}
+    unlabelled = docs.withColumn("lang", docs["lang"].substr(9, 0)).replace("", None, "lang")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 2, 3, None}
+
+
+def test_a_group_of_near_copies_grows_no_pairs_per_list(spark):
+    """One large group of made-up near copies: every link is kept, all in one component."""
+    draw, base = random.Random(8), words(9, 120)
+    copies = []
+    for i in range(400):
+        own = list(base)
+        for at in draw.sample(range(120), draw.randint(1, 3)):
+            own[at] = f"x{i}"
+        copies.append((i, " ".join(own)))
+    sets = [{tuple(t.split()[j : j + 4]) for j in range(117)} for _, t in copies]
+    group = list(range(400))
+    for i in range(400):
+        for j in range(i):
+            if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j]) and group[i] != group[j]:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = similarity.similar_documents(spark.createDataFrame(copies, "doc_id long, text string"), 85, 4).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
