@@ -14,9 +14,17 @@ from faremill.llm.staging import Staging
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text or letters; the others resemble a language learned from the labelled ones."""
-    found = language.identify_language(docs, language.learn_prototypes(docs))
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(docs.columns)
+    """Drop documents without text or letters, and fill in a missing language from those learned from the others.
+
+    Where no document names a language, none is filled in.
+    """
+    prototypes = language.learn_prototypes(docs)
+    if not prototypes:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    # Documents travel as one column, so none of theirs clashes with what is found.
+    found = language.identify_language(docs.select(F.struct("*").alias("document"), "text"), prototypes)
+    filled = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred")).alias("document")
+    return found.where(F.col("lang_pred") != language.UNKNOWN).select(filled).select("document.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
