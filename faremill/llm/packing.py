@@ -5,9 +5,10 @@ from __future__ import annotations
 import functools
 import json
 import os
+import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,6 +20,8 @@ from faremill.llm.staging import Staging
 
 #: How byte-level vocabularies of this kind split a text before merging bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as Unicode lists it, many times in a row.
+LONG_RUN = re.compile("[\\t-\\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 #: Groups of large lengths; more of them waste less room and take longer to plan.
 GROUPS = 1024
 
@@ -31,19 +34,39 @@ def byte_letters() -> dict[str, int]:
 
 
 @functools.lru_cache(maxsize=2)
-def byte_encoding(path: str):
-    """The encoder of a byte-level BPE vocabulary file, whose ids are its merge ranks.
+def byte_encoder(path: str) -> Callable[[str], list[int]]:
+    """From a text to its ids in a byte-level BPE vocabulary file, whose ids are its merge ranks.
 
-    tiktoken gives the same ids as the file's own library in a third of the time.
+    tiktoken gives the same ids as the file's own library in a third of the
+    time.  Added tokens that a text spells out get their own ids.  Long runs
+    of white space, which are one piece but for their last character, are cut
+    out beforehand, as the split pattern can't hold them.
     """
     import tiktoken
 
     with open(path, encoding="utf-8") as f:
-        vocabulary = json.load(f)["model"]["vocab"]
+        file = json.load(f)
     byte_of = byte_letters()
-    ranks = {bytes(byte_of[c] for c in token): i for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-    ranks = {token: i for token, i in ranks.items() if token != b"<|endoftext|>"}
-    return tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    added = {token["content"]: token["id"] for token in file["added_tokens"]}
+    ranks = {bytes(byte_of[c] for c in t): i for t, i in file["model"]["vocab"].items() if t not in added and all(c in byte_of for c in t)}
+    encode = tiktoken.Encoding("bytes", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode_run = tiktoken.Encoding("runs", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    apart = re.compile(f"({'|'.join(map(re.escape, added))})") if added else None
+
+    def ids(text: str) -> list[int]:
+        found, at = [], 0
+        for run in LONG_RUN.finditer(text):
+            end = run.end() - (run.end() < len(text))
+            found += encode(text[at : run.start()]) + encode_run(text[run.start() : end])
+            at = end
+        return found + encode(text[at:])
+
+    def split_ids(text: str) -> list[int]:
+        if not apart or not apart.search(text):
+            return ids(text)
+        return [i for part in apart.split(text) for i in ([added[part]] if part in added else ids(part))]
+
+    return split_ids
 
 
 def cut(ids: np.ndarray, capacity: int) -> list[tuple[int, int]]:
@@ -57,11 +80,11 @@ def tokenized_pieces(documents: DataFrame, vocabulary: str, capacity: int, key:
     """One row per piece of a document's ids followed by ``end_id``."""
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = byte_encoding(vocabulary)
+        encode_text = byte_encoder(vocabulary)
         for f in frames:
             rows = []
             for k, t in zip(f["key"], f["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(t or ""), end_id], dtype="<u4")
+                ids = np.array([*encode_text(t or ""), end_id], dtype="<u4")
                 rows += [(k, i, a, n, zlib.crc32(ids[a : a + n].tobytes())) for i, (a, n) in enumerate(cut(ids, capacity))]
             yield pd.DataFrame(rows, columns=["key", "piece", "start", "length", "ids_crc32"])
 

@@ -265,3 +265,16 @@ def test_a_group_of_near_copies_grows_no_pairs_per_list(spark):
                 group = [low if g == high else g for g in group]
     got = similarity.similar_documents(spark.createDataFrame(copies, "doc_id long, text string"), 85, 4).collect()
     assert {r["doc_id"]: r["component_id"] for r in got} == dict(enumerate(group))
+
+
+def test_packing_encodes_added_tokens_and_long_white_space():
+    import os
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, encode = Tokenizer.from_file(path), packing.byte_encoder(path)
+    marked = ["a <|endoftext|> b<|endoftext|>", "<|endoftext|>", "a" + " " * 20_000 + "<|endoftext|>"]
+    spaces = ["a" + " " * 1_000_000 + "b", " " * 20_000, "\n" * 20_000 + "c", "a" + "\t " * 20_000 + "\n.", " \u3000" * 9_000 + "1" + " " * 20_000]
+    for text in [*marked, *spaces, "", "plain  text\n\n x"]:
+        assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
