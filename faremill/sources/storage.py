@@ -108,11 +108,12 @@ def read_clean_table(spark: SparkSession, path: str) -> DataFrame:
 
     The stored rows are already conformed (declared types, no NaN), so the
     columns are read as they are: filters on any of them reach the Parquet
-    scan, and filters on ``pickup_date`` prune date folders.  A table written
+    scan, and filters on ``pickup_date`` prune date folders.  A column that
+    only some deliveries have is NULL in the others.  A table written
     from no rows has no files; it reads as an empty table.
     """
     try:
-        df = spark.read.parquet(path)
+        df = spark.read.option("mergeSchema", True).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise

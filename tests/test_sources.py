@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from faremill.operators.cleaning import clean_trips
 from faremill.operators.relational import avg_revenue, revenue
 from faremill.schema import CLEAN_TRIP_SCHEMA
 from faremill.sources import storage
@@ -79,3 +80,16 @@ def test_equal_revenue_ties_whatever_the_order_of_amounts(spark):
     rows = [(7, 0.1), (7, 0.2), (7, 0.3), (3, 0.3), (3, 0.2), (3, 0.1), (5, 0.6)]
     totals = spark.createDataFrame(rows, "zone int, total_amount double").groupBy("zone").agg(revenue(), avg_revenue())
     assert {r["zone"]: r["revenue"] for r in totals.collect()} == {7: 0.6, 3: 0.6, 5: 0.6}
+
+
+def test_clean_table_keeps_columns_of_later_deliveries(spark, tmp_path):
+    """The rows and the extra column are made up for the test."""
+    path = str(tmp_path / "clean")
+    day = lambda d: {"tpep_pickup_datetime": dt.datetime(2025, 1, d, 8), "tpep_dropoff_datetime": dt.datetime(2025, 1, d, 9)}
+    storage.write_clean_table(clean_trips(trips_df(spark, [trip(**day(3))])), path)
+    later = clean_trips(trips_df(spark, [trip(**day(4))]).withColumn("airport_gate", F.lit("B2")))
+    storage.write_clean_table(later, path, only_dates=True)
+    got = storage.read_clean_table(spark, path)
+    assert {(r["pickup_date"].day, r["airport_gate"]) for r in got.collect()} == {(3, None), (4, "B2")}
+    storage.append_new_rows(later, path)
+    assert storage.read_clean_table(spark, path).count() == 2
