@@ -5,13 +5,15 @@ trip row reaches the Spark driver.  Shape, types, NULL counts and the
 approximate statistics are one aggregate pass whose per-column figures are
 gathered into an array of structs and exploded with ``inline``.  Exact
 statistics come from distributed per-column value counts
-(``faremill.operators.quantiles``), and the sample takes one counting pass
-before its final top-k.
+(``faremill.operators.quantiles``), and samples count their random keys
+before they rank any.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,7 @@ from faremill.operators.quantiles import (
     quantiles_from_counts,
     ranked_value_counts,
 )
+from faremill.sources.storage import ensure_checkpoint_dir
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.DoubleType, T.ShortType, T.ByteType, T.FloatType)
 
@@ -197,33 +200,46 @@ def trip_economics(clean: DataFrame, approx: bool = False) -> DataFrame:
 # ---------------------------------------------------------------------------
 
 
-def sample_rows(df: DataFrame, k: int, seed: int = 42) -> DataFrame:
+def sample_rows(df: DataFrame, k: int, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
     """Exactly min(k, rows) distinct rows, chosen uniformly without replacement, repeatably.
 
+    Only ``columns`` of them are given, by default all.
+    """
+    return _drawn(df, [], k, seed, columns or df.columns).select("row.*")
+
+
+def sample_groups(df: DataFrame, groups: list[str], k: int, seed: int = 42, columns: list[str] | None = None) -> DataFrame:
+    """Min(k, rows) distinct rows of every group, with ``weight``, the number of the group's rows that each stands for.
+
+    Rows that lack a group key are left out.  A group's weights sum to its
+    rows, so weighted figures show the true mix.
+    """
+    present = reduce(lambda rows, c: rows.where(_quoted(c).isNotNull()), groups, df)
+    return _drawn(present, groups, k, seed, columns or df.columns).select("row.*", (F.col("n") / F.least("n", F.lit(k))).alias("weight"))
+
+
+def _drawn(df: DataFrame, groups: list[str], k: int, seed: int, columns: list[str]) -> DataFrame:
+    """The drawn rows as (row, n), where n is the size of the row's group.
+
     Each row gets a pseudo-random key, a 63-bit hash of the seed and the
-    whole row; the sample is the k rows with the smallest keys.  Taking
-    those with a global ``orderBy().limit(k)`` would merge k rows from every
-    partition in one task, so one aggregate pass first counts the rows under
-    each threshold 2^(63-j) and picks the smallest threshold that still
-    holds k rows.  The final top-k then runs over about 2k survivors.
+    whole row; a group's sample is its k rows with the smallest keys, in
+    whatever order rows come.  So that no task sorts a whole group, its keys
+    are first counted by their length in bits: the shortest length that k
+    keys stay within is its threshold, and only the rows below that, about
+    2k, are ranked.  Keys and ``columns`` are stored once, then counted and
+    selected from there.
     """
     key = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *[_quoted(c) for c in df.columns]), 1)
-    keyed = df.withColumn("__sample_key", key)
-    ladder = list(range(63))
-    counts = keyed.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.count_if(F.col("__sample_key") < F.lit(1 << (63 - j))).alias(f"t{j}") for j in ladder[1:]],
-    ).first()
-    need = min(k, counts["n"])
-    depth = 0
-    for j in ladder[1:]:
-        if counts[f"t{j}"] >= need:
-            depth = j
-        else:
-            break
-    survivors = keyed if depth == 0 else keyed.filter(F.col("__sample_key") < F.lit(1 << (63 - depth)))
-    ties = [F.asc_nulls_last(_quoted(c)) for c in df.columns]
-    return survivors.orderBy(F.col("__sample_key"), *ties).limit(k).drop("__sample_key")
+    row, group = (F.struct(*[_quoted(c) for c in names]) if names else F.struct(F.lit(0)) for names in (columns, groups))
+    ensure_checkpoint_dir(df.sparkSession)
+    keyed = df.select(row.alias("row"), group.alias("group"), key.alias("key"))
+    keyed = keyed.withColumn("bits", F.length(F.bin("key"))).checkpoint()
+    so_far = Window.partitionBy("group").orderBy("bits")
+    counts = keyed.groupBy("group", "bits").agg(F.count("*").alias("rows")).withColumn("within", F.sum("rows").over(so_far))
+    limits = counts.groupBy("group").agg(F.sum("rows").alias("n"), F.min(F.when(F.col("within") >= k, F.col("bits"))).alias("most"))
+    below = keyed.join(limits, "group").where(F.col("bits") <= F.coalesce("most", F.lit(63)))
+    ranked = below.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("key", "row")))
+    return ranked.where(F.col("rank") <= k).select("row", "n")
 
 
 def columns_matching(df: DataFrame, word: str) -> DataFrame:

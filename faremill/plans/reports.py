@@ -24,7 +24,7 @@ from faremill.config import DEFAULT_CONFIG
 from faremill.operators import cleaning, profile
 from faremill.operators.cleaning import CLEAN_TRIPS_CTES, clean_trips_ctes
 from faremill.operators.relational import join_zone_names
-from faremill.plans import analyses, comparisons, dashboard, fleet, increments, jobs, marts
+from faremill.plans import analyses, comparisons, dashboard, durations, fleet, increments, inspection, jobs, marts
 from faremill.plans.marts import ZONE_NAMES_CTE
 from faremill.schema import CLEAN_TRIP_SCHEMA, RAW_TRIP_SCHEMA
 from faremill.sources.storage import read_clean_table, shared_scratch_dir
@@ -231,6 +231,27 @@ def revenue_after_refunds(spark: SparkSession, data_dir: str) -> DataFrame:
     return comparisons.revenue_after_refunds(both_months(spark, data_dir), delivered)
 
 
+# ---------------------------------------------------------------------------
+# Records to look into
+# ---------------------------------------------------------------------------
+
+
+def rejected_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the records that cleaning rejects, with the rules they break, to a table of their own; returns it."""
+    path = f"{shared_scratch_dir(spark)}/rejected_trips"
+    return jobs.set_aside_rejected(spark, table_path(data_dir, TRIP_TABLE), path, DEFAULT_CONFIG)
+
+
+def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips whose fare their distance, duration and rate code don't explain."""
+    return inspection.fare_outliers(clean_trips_plan(spark, data_dir))
+
+
+def revenue_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue split into fares, tips, tolls and fees, and what no part explains."""
+    return inspection.revenue_breakdown(clean_trips_plan(spark, data_dir))
+
+
 # ---------------------------------------------------------------------------
 # Marts
 # ---------------------------------------------------------------------------
@@ -476,6 +497,12 @@ def demand_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.demand_anomalies(both_months(spark, data_dir), zone_lookup(spark, data_dir), first, last)
 
 
+def trip_duration_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each February trip takes, estimated from January's trips and what is known at its start."""
+    following = cleaning.clean_trips(raw_trips(spark, data_dir, NEXT_TRIP_TABLE), NEXT_MONTH)
+    return durations.trip_duration_estimate(clean_trips_plan(spark, data_dir), following)
+
+
 # ---------------------------------------------------------------------------
 # Profiles of the clean table
 # ---------------------------------------------------------------------------
@@ -518,8 +545,13 @@ def trip_economics_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sample_distance_fare(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable uniform sample of 100,000 clean trips' distance and fare."""
-    clean = clean_trips_plan(spark, data_dir)
-    return profile.sample_rows(clean, k=100_000, seed=42).select("trip_distance", "fare_amount")
+    return profile.sample_rows(clean_trips_plan(spark, data_dir), k=100_000, seed=42, columns=["trip_distance", "fare_amount"])
+
+
+def zone_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to 400 random trips of every pickup zone, so that quiet zones show, with weights that restore the true mix."""
+    columns = ["PULocationID", "trip_distance", "fare_amount"]
+    return profile.sample_groups(clean_trips_plan(spark, data_dir), ["PULocationID"], k=400, seed=42, columns=columns)
 
 
 def columns_matching(spark: SparkSession, data_dir: str) -> DataFrame:
