@@ -79,37 +79,43 @@ def fingerprint_edits(documents: DataFrame, key: str = "doc_id", text: str = "te
     """Fingerprint every document and an edited text whose second half is the next document's beginning.
 
     Returns (key, n_chars, edited_sha256, fingerprint, edited_fingerprint,
-    near_edited, near_next).  The next document is that of the next larger
-    key, after the last the first; a single document is followed by itself.
-    Null texts count as empty.  Keys are expected to be unique: rows that
-    share one are each paired with every row of the next key.
+    near_edited, near_next) for every row.  The next document is that of the
+    next larger key, after the last the first; a single document is followed
+    by itself.  Null keys come first, and rows that share a key follow each
+    other in the order they are read.  Null texts count as empty.
 
     Keys are ordered in ranges over many tasks, and only the first keys of
     the ranges meet in one.  A document sends its neighbour just the
-    beginning that the neighbour's edited text takes.
+    beginning that the neighbour's edited text takes.  ``documents`` is read
+    several times and must be a stored table.
     """
     staging = Staging(documents.sparkSession)
-    texts = documents.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    sketches = staging.write(texts.select("id", F.char_length("text").cast("long").alias("n_chars"), sketch(F.col("text")).alias("own")), "sketches")
-    ranges = sketches.select("id", "n_chars").repartitionByRange("id").withColumn("range", F.spark_partition_id())
+    # Row numbers hold only if each reading needs the same columns, so rows are joined by a hash of the key as well.
+    same = ["name", "row"]
+    texts = documents.select(
+        F.col(key).alias("id"), F.xxhash64(key).alias("name"), F.monotonically_increasing_id().alias("row"), F.coalesce(F.col(text), F.lit("")).alias("text")
+    )
+    sketches = staging.write(texts.select("id", *same, F.char_length("text").cast("long").alias("n_chars"), sketch(F.col("text")).alias("own")), "sketches")
+    ranges = sketches.select("id", *same, "n_chars").repartitionByRange("id", "row").withColumn("range", F.spark_partition_id())
     ranges = staging.write(ranges, "order")
-    ends = ranges.groupBy("range").agg(F.max_by(F.struct("id", "n_chars"), "id").alias("last"))
+    place = F.struct("id", "row", "name", "n_chars")
+    ends = ranges.groupBy("range").agg(F.max(place).alias("last"))
     ends = ends.select("range", F.lag("last").over(Window.orderBy("range")).alias("ended"))
-    last = ranges.agg(F.max_by(F.struct("id", "n_chars"), "id").alias("final"))
-    within = Window.partitionBy("range").orderBy("id")
+    last = ranges.agg(F.max(place).alias("final"))
+    within = Window.partitionBy("range").orderBy("id", "row")
     # Every document knows the one before it, to which it is the next.
     before = (
-        ranges.withColumn("before", F.lag(F.struct("id", "n_chars")).over(within))
+        ranges.withColumn("before", F.lag(place).over(within))
         .join(F.broadcast(ends), "range").join(F.broadcast(last))
-        .select("id", F.coalesce("before", "ended", "final").alias("before"))
+        .select(*same, F.coalesce("before", "ended", "final").alias("before"))
     )
     given = (
-        texts.join(before, "id").join(sketches.select("id", F.col("own").alias("next")), "id")
-        .select(F.col("before.id").alias("id"), "next", F.expr("left(text, int(before.n_chars div 2))").alias("beginning"))
+        texts.select(*same, "text").join(before, same).join(sketches.select(*same, F.col("own").alias("next")), same)
+        .select("before.name", "before.row", "next", F.expr("left(text, int(before.n_chars div 2))").alias("beginning"))
     )
     edited = F.expr("concat(left(text, int(n_chars - n_chars div 2)), beginning)")
     return (
-        texts.join(sketches, "id").join(given, "id")
+        texts.select(*same, "text").join(sketches, same).join(given, same)
         .select("id", "n_chars", "own", "next", edited.alias("edited"))
         .select("id", "n_chars", "own", "next", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), sketch(F.col("edited")).alias("other"))
         .select(

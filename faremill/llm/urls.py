@@ -36,12 +36,28 @@ def address(url: Column) -> Column:
 
 
 def declared_target(html: Column) -> Column:
-    """The absolute URL that a page names as canonical or sends its reader on to; else null."""
+    """The link that a page names as canonical or sends its reader on to, as it is written; else null."""
     canonical = F.regexp_extract(F.regexp_extract(html, CANONICAL_TAG, 0), r"(?i)\bhref\s*=\s*[\"']?([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract(html, REFRESH_TAG, 0), r"(?i)\burl\s*=\s*[\"']?([^\"'\s>;]+)", 1)
     return F.coalesce(F.nullif(canonical, F.lit("")), F.nullif(refresh, F.lit("")))
 
 
+def resolved(link: Column, url: Column) -> Column:
+    """The absolute URL of a link on the page ``url``; null if either is null.
+
+    Query and fragment of the page's own URL are left out, and dot segments
+    (``../``) stay as they are written.
+    """
+    part = lambda pattern: F.regexp_extract(url, pattern, 0)
+    return (
+        F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), link)
+        .when(link.startswith("//"), F.concat(part(r"(?s)^.*?:(?=//)"), link))
+        .when(link.startswith("/"), F.concat(part(r"(?s)^.*?://[^/?#]*"), link))
+        .when(link.rlike("^[?#]"), F.concat(part(r"(?s)^.*?://[^?#]*"), link))
+        .otherwise(F.concat(part(r"(?s)^.*?://[^/?#]*"), F.lit("/"), F.regexp_extract(path_of(url), "(?s)^/(.*/)?", 1), link))
+    )
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str, str]]) -> Column:
     """Struct (rule, action) of the longest rule that fits, or null.
 
@@ -62,21 +78,26 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], key: st
     """Return (key, host, path, rule, verdict) for every page.
 
     A page that a rule fits gets that rule's verdict.  Any other page is
-    judged by its aliases, all pages joined to it by redirects, canonical
-    links or a shared address: blocked if a rule blocks one of them, unless a
-    rule expressly allows one.  Pages without a blocked alias are allowed, so
-    are null URLs and those without a host.  The rules are a short policy list.
+    judged by its aliases, all URLs joined to it by redirects, canonical
+    links or a shared address, whether or not they are pages of the table:
+    blocked if a rule blocks one of them, unless a rule expressly allows one.
+    Pages without a blocked alias are allowed, so are null URLs and those
+    without a host.  The rules are a short policy list.
     """
     staging = Staging(pages.sparkSession)
     host, path = host_of(F.col(url)), path_of(F.col(url))
+    link = F.col("link")
     judged = pages.select(
         F.col(key).alias("key"), host.alias("host"), path.alias("path"), matching_rule(host, path, rules).alias("found"),
-        address(F.col(url)).alias("address"), address(declared_target(F.col(html))).alias("target"),
+        address(F.col(url)).alias("address"), resolved(declared_target(F.col(html)), F.col(url)).alias("link"),
+    ).select("*", address(link).alias("target"), matching_rule(host_of(link), path_of(link), rules).alias("there"))
+    judged = staging.write(
+        judged.select("key", "host", "path", "found.rule", "found.action", "address", "target", F.col("there.action").alias("target_action")), "judged"
     )
-    judged = staging.write(judged.select("key", "host", "path", "found.rule", "found.action", "address", "target"), "judged")
     placed = connected_components(judged, "address", "target", staging)
+    ends = judged.select("address", "action").union(judged.select("target", "target_action"))
     aliases = staging.write(
-        judged.where("address is not null").join(placed.withColumnRenamed("node", "address"), "address", "left")
+        ends.where("address is not null").join(placed.withColumnRenamed("node", "address"), "address", "left")
         .groupBy(F.coalesce("component", "address").alias("component"), "address")
         .agg(F.max(F.expr("action <=> 'block'")).alias("blocked"), F.max(F.expr("action <=> 'allow'")).alias("allowed")),
         "aliases",

@@ -1,5 +1,6 @@
 """The corpus operations on small rows, against plain versions of the same rules."""
 
+import hashlib
 import random
 import re
 import zlib
@@ -7,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from faremill.llm import fingerprints, language, mixing, packing, private, sharding, shingles, similarity, urls, vectors
@@ -223,6 +225,48 @@ def test_fingerprints_of_equal_texts_and_edits(documents, texts, empty):
     assert fingerprints.fingerprint_edits(empty).count() == 0
 
 
+def test_fingerprints_follow_plain_rules_for_any_ids(spark):
+    """Made-up rows with missing and repeated ids, against sets of shingles and slices of texts."""
+    some = [" ".join(words(40 + i, 60 + 9 * i)) for i in range(6)]
+    rows = [(None, some[0]), (None, some[1]), (3, some[2]), (3, some[2]), (5, None), (8, some[3] + " ü"), (9, some[3])]
+    table = spark.createDataFrame([(*r, "x", 1) for r in rows], "doc_id long, text string, id string, row int").coalesce(1)
+    got = fingerprints.fingerprint_edits(table).collect()
+    following = rows[1:] + rows[:1]
+    want = []
+    for (key, text), (_, after) in zip(rows, following):
+        text, after = text or "", after or ""
+        half = len(text) // 2
+        edited = text[: len(text) - half] + after[:half]
+        want.append((key, len(text), hashlib.sha256(edited.encode()).hexdigest()))
+    assert sorted((tuple(r)[:3] for r in got), key=str) == sorted(want, key=str)
+    assert {r["near_next"] for r in got if r["doc_id"] == 3} == {1.0, 0.0}
+
+
+def test_sketches_estimate_containment_and_merge(spark):
+    """A made-up text within one ten times as long: containment is near 1, likeness near a tenth."""
+    long = words(77, 6000)
+    row = spark.createDataFrame([(" ".join(long[:600]), " ".join(long), " ".join(long[600:]))], "a string, b string, c string")
+    a, b, c = (fingerprints.sketch(F.col(name)) for name in "abc")
+    both = fingerprints.merge(a, c)
+    got = row.select(fingerprints.containment(a, b), fingerprints.containment(b, a), fingerprints.likeness(a, b), fingerprints.containment(both, b)).first()
+    assert got[0] == got[3] == 1.0
+    assert 0.06 < got[1] < 0.15 and 0.06 < got[2] < 0.15
+
+
+def test_links_to_urls_that_are_no_pages(spark):
+    """Made-up pages whose targets were never fetched, with absolute and relative links."""
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [
+        (1, "http://a.org/x/y?q", link("https://shop.net/es/1")), (2, "http://b.org/x", link("//shop.net/es/2")),
+        (3, "https://shop.net/fr/3", link("/es/3")), (4, "https://shop.net/es2", link("es/4")), (5, "https://shop.net/fr/5", link("es/5")),
+        (6, "http://c.org", link("?page=2")), (7, None, link("/es/7")), (8, "http://a.org/x/y/", ""),
+    ]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["verdict"] for r in urls.filter_urls(pages, [("block", "net", "/es/")]).collect()}
+    assert {i for i, verdict in got.items() if verdict == "block"} == {1, 2, 3, 4, 8}
+    assert len(got) == 8 and urls.filter_urls(pages.limit(0), [("block", "net", "/es/")]).count() == 0
+
+
 def test_url_rules_and_blocked_aliases(spark):
     link = '<link rel="canonical" href="https://shop.net/es/1">'
     rows = [(1, "https://shop.net/es/1?x", ""), (2, "http://mirror.org/a", link), (3, "http://WWW.Example.com/en/x", ""), (4, "http://example.com/en/x", ""), (5, None, None), (6, "nothing", None)]
