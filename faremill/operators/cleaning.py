@@ -362,6 +362,11 @@ def derive_trip_features(raw: DataFrame, median: float | Column | None = None) -
     return derive_features(impute_missing(raw, median))
 
 
+def valid_records(raw: DataFrame, config: CleaningConfig = DEFAULT_CONFIG, median: float | Column | None = None) -> DataFrame:
+    """Imputed raw trips that pass every validity rule, repeats kept, without derived fields."""
+    return impute_missing(raw, median).filter(passes_all(validity_rules(config, duration=duration_minutes())))
+
+
 def clean_trips(
     raw: DataFrame,
     config: CleaningConfig = DEFAULT_CONFIG,
@@ -373,10 +378,7 @@ def clean_trips(
     distinct valid row.  ``median`` is the passenger median to impute with;
     by default that of ``raw``.
     """
-    imputed = impute_missing(raw, median)
-    rules = validity_rules(config, duration=duration_minutes())
-    valid = imputed.filter(passes_all(rules))
-    return derive_features(dedup_exact(valid))
+    return derive_features(dedup_exact(valid_records(raw, config, median)))
 
 
 def valid_trips(
@@ -405,6 +407,7 @@ __all__ = [
     "passenger_median",
     "quality_check_report",
     "validity_rules",
+    "valid_records",
     "valid_trips",
 ]
 

@@ -91,14 +91,12 @@ def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid trips with exact repeats removed (the clean rows)."""
-    valid = cleaning.valid_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
-    return cleaning.dedup_exact(valid)
+    return clean_trips_plan(spark, data_dir)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows, repeats removed and distinct rows (one row)."""
-    valid = cleaning.valid_trips(raw_trips(spark, data_dir), DEFAULT_CONFIG)
-    return cleaning.duplicate_report(valid)
+    return cleaning.duplicate_report(cleaning.valid_records(raw_trips(spark, data_dir), DEFAULT_CONFIG))
 
 
 def quality_check_report(spark: SparkSession, data_dir: str) -> DataFrame:
