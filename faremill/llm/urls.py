@@ -89,8 +89,8 @@ def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]], key: st
     link = F.col("link")
     judged = pages.select(
         F.col(key).alias("key"), host.alias("host"), path.alias("path"), matching_rule(host, path, rules).alias("found"),
-        address(F.col(url)).alias("address"), resolved(declared_target(F.col(html)), F.col(url)).alias("link"),
-    ).select("*", address(link).alias("target"), matching_rule(host_of(link), path_of(link), rules).alias("there"))
+        address(F.col(url)).alias("address"), F.col(url).alias("url"), declared_target(F.col(html)).alias("link"),
+    ).withColumn("link", F.when(link.isNotNull(), resolved(link, F.col("url")))).select("*", address(link).alias("target"), matching_rule(host_of(link), path_of(link), rules).alias("there"))
     judged = staging.write(
         judged.select("key", "host", "path", "found.rule", "found.action", "address", "target", F.col("there.action").alias("target_action")), "judged"
     )
