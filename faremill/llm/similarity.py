@@ -24,8 +24,12 @@ FREQUENT = 200_000
 SEEN_OFTEN = 3
 #: Bits of the outline by which most pairs are told apart; each tells if an odd number of shingles falls on it.
 OUTLINE_BITS = 2048
+#: Shingles from which a set also has a fine outline, as they would fill the short one.
+LONG = OUTLINE_BITS // 2
 #: Members of a list that the others are compared with, one after the other, before all that are still apart.
 PIVOTS = 2
+#: Next members of a list, in a random order, that each one is compared with after the pivots.
+NEIGHBOURS = 16
 #: Bits of the bitmap of documents to read again: 2 MB, whatever their number.
 MARKS = 1 << 24
 
@@ -108,6 +112,42 @@ def drop_lone(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     yield pd.DataFrame(held, columns=["key", "set"])
 
 
+def fine_outline(hashes: np.ndarray) -> np.ndarray:
+    """An outline of at least two bits a shingle; none for a set that is not long."""
+    if len(hashes) < LONG:
+        return np.zeros(0, dtype="int64")
+    bits = 1 << (2 * len(hashes) - 1).bit_length()
+    return np.packbits((np.bincount((mix(hashes) % np.uint64(bits)).view("int64"), minlength=bits) & 1).astype("uint8")).view("int64")
+
+
+def fine_difference(a: Column, b: Column) -> Column:
+    """Bits in which two fine outlines differ, null where they cannot be compared.
+
+    An outline twice as long as the other is folded: its halves share their places.
+    """
+    words = F.least(F.size(a), F.size(b))
+    xor = lambda x, y: F.zip_with(x, y, lambda i, j: i.bitwiseXOR(j))
+    fold = lambda x: F.when(F.size(x) == 2 * words, xor(F.slice(x, 1, words), F.slice(x, words + 1, words))).otherwise(x)
+    return F.when(words > 0, F.aggregate(xor(fold(a), fold(b)), F.lit(0), lambda n, x: n + F.bit_count(x)))
+
+
+def joining_pairs(a: np.ndarray, b: np.ndarray) -> list[bool]:
+    """Which pairs, taken in turn, join groups that the ones before left apart."""
+    above: dict[int, int] = {}
+
+    def top(x: int) -> int:
+        while (up := above.get(x, x)) != x:
+            above[x] = x = above.get(up, up)
+        return x
+
+    joins = []
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        x, y = top(x), top(y)
+        joins.append(x != y)
+        above[x] = y
+    return joins
+
+
 def mark_of(rows: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     """The word and bit in the bitmap of a row's hash."""
     place = rows.to_numpy().view("uint64") % np.uint64(MARKS)
@@ -130,8 +170,9 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
 
     Equal sets are one node from the start.  Sets that share a key are first
     compared with one of them, the key's pivot, then those still apart with
-    another: this joins groups of near copies without comparing all pairs.
-    What no pivot joins is compared with each other, so no link is lost.
+    another, and then with a few others: this joins groups of near copies
+    without comparing all pairs.  What is still apart is compared with each
+    other, so no link is lost.
     """
     staging = Staging(documents.sparkSession)
     # Keys stay out of pandas, which turns integers beside a null into floats; a hash of the row is never null.
@@ -142,15 +183,16 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         sizes = np.bincount(owner, minlength=len(texts))
         return owner, hashes, sizes, mix(sum_by(owner, mix(hashes), len(texts)) + sizes.astype("uint64")).view("int64")
 
-    @F.pandas_udf("n_shingles long, set long, outline array<bigint>")
+    @F.pandas_udf("n_shingles long, set long, outline array<bigint>, fine array<bigint>")
     def measure(given: pd.Series) -> pd.DataFrame:
         texts = [t or "" for t in given]
-        found = [pd.DataFrame({"n_shingles": np.zeros(0, dtype="int64"), "set": np.zeros(0, dtype="int64"), "outline": []})]
+        found = [pd.DataFrame({"n_shingles": np.zeros(0, dtype="int64"), "set": np.zeros(0, dtype="int64"), "outline": [], "fine": []})]
         for part in slices(texts):
             owner, hashes, sizes, name = sets_of(texts[part])
             bits = np.bincount(owner * OUTLINE_BITS + (mix(hashes) % np.uint64(OUTLINE_BITS)).view("int64"), minlength=len(sizes) * OUTLINE_BITS)
             bits = (bits & 1).astype("uint8").reshape(len(sizes), OUTLINE_BITS)
-            found.append(pd.DataFrame({"n_shingles": sizes, "set": name, "outline": [*np.packbits(bits, axis=1).view("int64")]}))
+            fine = [fine_outline(hashes[end - size : end]) for end, size in zip(np.cumsum(sizes), sizes, strict=True)]
+            found.append(pd.DataFrame({"n_shingles": sizes, "set": name, "outline": [*np.packbits(bits, axis=1).view("int64")], "fine": fine}))
         return pd.concat(found[1:] or found, ignore_index=True)
 
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -200,18 +242,46 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
 
         return rows.mapInPandas(spell, "set long, shingles array<bigint>")
 
+    def few(differ, total):
+        """Whether sets that differ in so many of their shingles in all can be similar enough."""
+        return differ * (100 + percent) <= total * (100 - percent)
+
     def alike(a: str, b: str) -> Column:
         """Whether two outlines leave it open that the sets are similar enough.
 
         Each bit in which they differ is a shingle that one of the sets lacks.
         """
         differ = reduce(operator.add, (F.bit_count(F.col(f"{a}.outline")[i].bitwiseXOR(F.col(f"{b}.outline")[i])) for i in range(OUTLINE_BITS // 64)))
-        return differ * (100 + percent) <= (F.col(f"{a}.size") + F.col(f"{b}.size")) * (100 - percent)
+        return few(F.greatest(differ, F.abs(F.col(f"{a}.size") - F.col(f"{b}.size"))), F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+    def neighbours(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Pairs of members near each other in their list that may be similar enough, as many as join them."""
+        for f in frames:
+            key, sets, component, size = (f[c].to_numpy() for c in ("key", "set", "component", "size"))
+            outline = np.stack(f["outline"].to_numpy()) if len(f) else np.zeros((0, OUTLINE_BITS // 64), dtype="int64")
+            pairs = [np.zeros((0, 2), dtype="int64")]
+            for step in range(1, NEIGHBOURS + 1):
+                x = np.flatnonzero((key[step:] == key[:-step]) & (component[step:] != component[:-step]))
+                y = x + step
+                differ = np.maximum(np.bitwise_count(outline[x] ^ outline[y]).sum(axis=1, dtype="int64"), abs(size[x] - size[y]))
+                close = few(differ, size[x] + size[y])
+                pairs.append(np.stack([x[close], y[close]], axis=1))
+            x, y = np.concatenate(pairs).T
+            joins = np.array(joining_pairs(component[x], component[y]), dtype=bool)
+            yield pd.DataFrame({"a": sets[x[joins]], "b": sets[y[joins]]})
 
     def links(rough: DataFrame, name: str) -> DataFrame:
         """The pairs that are similar enough, by their whole sets; few pairs too different get here."""
         side = lambda c: whole.select(F.col("set").alias(c), F.col("shingles").alias(f"shingles_{c}"))
-        rough = staging.write(rough.distinct(), f"{name}-rough")
+        rough = staging.write(rough.distinct(), f"{name}-likely")
+        # Long sets fill their short outlines; the fine ones spare most of their shingles the way.
+        fine = measured.where(F.size("fine") > 0).join(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct(), "set", "left_semi")
+        fine = staging.write(fine.select("set", "n_shingles", "fine").dropDuplicates(["set"]), f"{name}-fine")
+        of = lambda c: fine.select(F.col("set").alias(c), F.struct("n_shingles", "fine").alias(f"of_{c}"))
+        close = few(fine_difference(F.col("of_a.fine"), F.col("of_b.fine")), F.col("of_a.n_shingles") + F.col("of_b.n_shingles"))
+        rough = rough.join(of("a"), "a", "left").join(of("b"), "b", "left").where(F.coalesce(close, F.lit(True)))
+        rough = staging.write(rough.select("a", "b"), f"{name}-rough")
+        staging.drop(f"{name}-fine")
         whole = staging.write(spelled(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct()), f"{name}-sets")
         if not whole.groupBy("set").count().where("count > 1").isEmpty():
             whole = whole.dropDuplicates(["set"])
@@ -243,12 +313,18 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         found.append(near)
         placed = connected_components(reduce(DataFrame.union, found), "a", "b", staging, f"graph-{turn}")
     # Outlines travel with the lists, so pairs are told apart where they meet and never stored.
+    crowds = staging.write(still_apart().drop("pivot").join(known.drop("row"), "set"), "crowds")
+    mixed = crowds.withColumn("order", F.xxhash64("key", "set")).repartitionByRange("key", "order").sortWithinPartitions("key", "order")
+    near = links(mixed.mapInPandas(neighbours, "a long, b long"), "near-neighbours")
+    found.append(near)
+    placed = connected_components(reduce(DataFrame.union, found), "a", "b", staging, "graph-neighbours")
+    rest = crowds.select("key", "set")
     apart = staging.write(still_apart().drop("pivot").join(known.drop("row"), "set"), "apart")
     a, b = apart.alias("x"), apart.alias("y")
     other = a.join(b, (F.col("x.key") == F.col("y.key")) & (F.col("x.component") < F.col("y.component")) & alike("x", "y"))
     far = links(other.select(F.col("x.set").alias("a"), F.col("y.set").alias("b")), "far")
     placed = connected_components(reduce(DataFrame.union, [*found, far]), "a", "b", staging, "graph")
-    for name in ("apart", f"apart-{turn}", "known"):
+    for name in ("apart", "crowds", f"apart-{turn}", "known"):
         staging.drop(name)
 
     joined = measured.where("n_shingles > 0").join(placed.withColumnRenamed("node", "set"), "set", "left")

@@ -322,3 +322,17 @@ def test_packing_encodes_added_tokens_and_long_white_space():
     spaces = ["a" + " " * 1_000_000 + "b", " " * 20_000, "\n" * 20_000 + "c", "a" + "\t " * 20_000 + "\n.", " \u3000" * 9_000 + "1" + " " * 20_000]
     for text in [*marked, *spaces, "", "plain  text\n\n x"]:
         assert encode(text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_fine_outlines_tell_long_sets_apart():
+    """Made-up sets, too long for the short outline to tell apart."""
+    draw = np.random.default_rng(3)
+    a, b = (draw.integers(0, 1 << 48, 9000, dtype="uint64") for _ in range(2))
+    differ = lambda x, y: int(np.bitwise_count(similarity.fine_outline(x) ^ similarity.fine_outline(y)).sum())
+    assert differ(a, b) * 185 > 18000 * 15
+    assert differ(a, np.concatenate([a[5:], b[:5]])) <= 10
+    assert len(similarity.fine_outline(a[:100])) == 0
+
+
+def test_only_pairs_that_join_groups_are_kept():
+    assert similarity.joining_pairs(np.array([1, 2, 3, 1, 5]), np.array([2, 3, 1, 4, 4])) == [True, True, False, True, True]
