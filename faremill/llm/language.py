@@ -15,6 +15,9 @@ from faremill.llm.batches import slices
 DIMENSIONS = 1024
 LETTERS = 64
 TEXTS_AT_ONCE = 256
+CHARS_AT_ONCE = 250_000
+#: Letter triples whose vectors are held at once, 8 MB, however many occur.
+TRIPLES_AT_ONCE = 2048
 UNKNOWN = "und"
 
 
@@ -54,10 +57,18 @@ def profile(texts: list[str]) -> np.ndarray:
     present[triple] = 1
     used = np.flatnonzero(present)
     present[used] = np.arange(len(used))
-    counts = np.bincount(owner * len(used) + present[triple], minlength=len(texts) * len(used)).reshape(len(texts), -1)
-    v = letter_vectors()
-    bound = np.roll(v, 2, axis=1)[used // LETTERS**2] * np.roll(v, 1, axis=1)[used // LETTERS % LETTERS] * v[used % LETTERS]
-    return counts.astype("float32") @ bound
+    cells, seen = np.unique(owner * len(used) + present[triple], return_counts=True)
+    of, which = np.divmod(cells, len(used))
+    third = letter_vectors()
+    first, second = np.roll(third, 2, axis=1), np.roll(third, 1, axis=1)
+    bundles = np.zeros((len(texts), DIMENSIONS), dtype="float32")
+    for start in range(0, len(used), TRIPLES_AT_ONCE):
+        part = used[start : start + TRIPLES_AT_ONCE]
+        own = (which >= start) & (which < start + len(part))
+        counts = np.zeros((len(texts), len(part)), dtype="float32")
+        counts[of[own], which[own] - start] = seen[own]
+        bundles += counts @ (first[part // LETTERS**2] * second[part // LETTERS % LETTERS] * third[part % LETTERS])
+    return bundles
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -75,7 +86,7 @@ def learn_prototypes(documents: DataFrame, text: str = "text", lang: str = "lang
     def add(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         sums: dict[str, np.ndarray] = {}
         for f in frames:
-            for own_rows in slices(f["text"].tolist(), TEXTS_AT_ONCE):
+            for own_rows in slices(f["text"].tolist(), TEXTS_AT_ONCE, CHARS_AT_ONCE):
                 part = f.iloc[own_rows]
                 own = unit(profile(part["text"].tolist()))
                 for name, rows in part.reset_index(drop=True).groupby("lang").groups.items():
@@ -105,7 +116,7 @@ def identify_language(documents: DataFrame, prototypes: dict[str, np.ndarray], t
     @F.pandas_udf("lang_pred string, score double")
     def predict(texts: pd.Series) -> pd.DataFrame:
         rows, given = [], [t or "" for t in texts]
-        for part in slices(given, TEXTS_AT_ONCE):
+        for part in slices(given, TEXTS_AT_ONCE, CHARS_AT_ONCE):
             own = unit(profile(given[part]))
             cosines = own @ known.T
             if not len(known):
