@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -36,8 +36,8 @@ PHONE_FORMATS = r"^(?:\(?[2-9][0-9]{2}\)?[\x20.-]{1,2}[2-9][0-9]{2}[\x20.-][0-9]
 NO_PHONE = r"^(?:[0-9]+(?:\.[0-9]+){3}|[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}.*|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{4})$"
 CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
 MAIL_DOMAINS = r"(?i)(?:\.|[)\]])\x20?(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|us|ca|mx|br)$"
-#: Candidates the trees learn from, at most.
-SAMPLE_ROWS = 20_000
+#: Bins of a feature's values.  Up to their square of different candidates are looked at whole to place them.
+BINS = 1024
 #: Share of personal data that a kind's candidates above its threshold must reach on the half not learned from.
 PRECISION = 0.95
 
@@ -130,11 +130,14 @@ def candidate_features(found: DataFrame) -> DataFrame:
 
 
 def lowest_sure_score(graded: list[Row]) -> float | None:
-    """The lowest score above which candidates, given from high to low, are right as often as ``PRECISION`` asks."""
-    right, lowest = 0.0, None
-    for i, row in enumerate(graded, 1):
-        right += row["label"]
-        if right >= PRECISION * i and (i == len(graded) or graded[i]["score"] < row["score"]):
+    """The lowest score above which candidates are right as often as ``PRECISION`` asks.
+
+    Given are the ``right`` ones and all ``rows`` of each score, from high to low.
+    """
+    right, rows, lowest = 0.0, 0, None
+    for row in graded:
+        right, rows = right + row["right"], rows + row["rows"]
+        if right >= PRECISION * rows:
             lowest = row["score"]
     return lowest
 
@@ -145,20 +148,26 @@ def select_candidates(candidates: DataFrame) -> DataFrame:
     The trees learn from candidates with evidence, covered or not, which
     forms personal data takes.  Each kind's threshold comes from candidates
     that no sure match covers, as only such are selected; so how common they
-    are does not count against them.
+    are does not count against them.  One half of all candidates with evidence
+    is learned from, the other sets the thresholds.  Candidates of one form
+    count as one row with their number as weight, so the trees see few rows.
     """
     staging = Staging(candidates.sparkSession)
     draw = F.xxhash64("id", "start", "kind")
-    known = candidates.where("label is not null").select("kind", "covered", "features", "label", draw.alias("draw"))
-    learned = staging.write(known.where("draw % 2 = 0").orderBy("draw").limit(SAMPLE_ROWS), "learned")
+    known = candidates.where("label is not null").withColumn("learn", draw % 2 == 0)
+    known = known.groupBy("kind", "covered", "learn", "label", vector_to_array("features").alias("form")).agg(F.count("*").cast("double").alias("rows"))
+    known = staging.write(known.withColumn("features", array_to_vector("form")), "known")
+    # In a fixed order, so that reruns learn the same trees.
+    learned = known.where("learn").groupBy("label", "form").agg(F.sum("rows").alias("rows")).orderBy("form", "label")
+    learned = staging.write(learned.withColumn("features", array_to_vector("form")), "learned")
     open_ones = candidates.where("not covered")
     given = open_ones.where("label = 1").select("id", "kind", "start", "end", F.lit(1.0).alias("score"))
     if learned.select("label").distinct().count() < 2:
         return given
-    model = GBTClassifier(maxIter=8, maxDepth=3, seed=1).fit(learned)
+    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=BINS, weightCol="rows", seed=1).fit(learned)
     score = vector_to_array("probability")[1]
-    tested = staging.write(known.where("draw % 2 <> 0 and not covered").orderBy("draw").limit(SAMPLE_ROWS), "tested")
-    graded = model.transform(tested).select("kind", score.alias("score"), "label").orderBy(F.desc("score")).collect()
+    tested = model.transform(known.where("not learn and not covered")).groupBy("kind", score.alias("score"))
+    graded = tested.agg(F.sum(F.col("label") * F.col("rows")).alias("right"), F.sum("rows").alias("rows")).orderBy(F.desc("score")).collect()
     lowest = {k: lowest_sure_score([r for r in graded if r["kind"] == k]) for k in range(len(KINDS))}
     enough = F.lit(False)
     for kind, least in lowest.items():

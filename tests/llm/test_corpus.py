@@ -336,3 +336,10 @@ def test_fine_outlines_tell_long_sets_apart():
 
 def test_only_pairs_that_join_groups_are_kept():
     assert similarity.joining_pairs(np.array([1, 2, 3, 1, 5]), np.array([2, 3, 1, 4, 4])) == [True, True, False, True, True]
+
+
+def test_threshold_counts_every_candidate_of_a_score():
+    """Made-up scores; each row stands for many candidates."""
+    graded = [{"score": 0.9, "right": 99_000.0, "rows": 100_000.0}, {"score": 0.5, "right": 0.0, "rows": 10_000.0}]
+    assert private.lowest_sure_score(graded) == 0.9
+    assert private.lowest_sure_score([graded[0], {"score": 0.5, "right": 5_000.0, "rows": 6_000.0}]) == 0.5
