@@ -237,7 +237,8 @@ def _drawn(df: DataFrame, groups: list[str], k: int, seed: int, columns: list[st
     so_far = Window.partitionBy("group").orderBy("bits")
     counts = keyed.groupBy("group", "bits").agg(F.count("*").alias("rows")).withColumn("within", F.sum("rows").over(so_far))
     limits = counts.groupBy("group").agg(F.sum("rows").alias("n"), F.min(F.when(F.col("within") >= k, F.col("bits"))).alias("most"))
-    below = keyed.join(limits, "group").where(F.col("bits") <= F.coalesce("most", F.lit(63)))
+    # A row per group; sent to every task, so that no task gathers a group's rows.
+    below = keyed.join(F.broadcast(limits), "group").where(F.col("bits") <= F.coalesce("most", F.lit(63)))
     ranked = below.withColumn("rank", F.row_number().over(Window.partitionBy("group").orderBy("key", "row")))
     return ranked.where(F.col("rank") <= k).select("row", "n")
 
