@@ -63,7 +63,7 @@ def fare_outliers(clean: DataFrame, deviations: float = 3.0, dollars: float = 1.
         F.greatest(deviations * F.sqrt(F.greatest(left, F.lit(0.0))), F.lit(dollars)).alias("limit"),
     )
     expected = F.col("base") + F.col("per_mile") * F.col(distance) + F.col("per_minute") * F.col(duration)
-    judged = clean.join(fits, "ratecode_label").withColumn("expected_fare", expected)
+    judged = clean.join(F.broadcast(fits), "ratecode_label").withColumn("expected_fare", expected)
     return judged.where(F.abs(F.col(fare) - F.col("expected_fare")) > F.col("limit")).select(
         "VendorID", "tpep_pickup_datetime", "tpep_dropoff_datetime", "PULocationID", "DOLocationID",
         "ratecode_label", distance, duration, fare, "expected_fare",

@@ -8,8 +8,10 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from faremill.operators.profile import sample_rows
 from faremill.operators.relational import join_zone_names
 from faremill.plans import jobs, reports
+from faremill.plans.inspection import fare_outliers
 from faremill.plans.marts import zone_measures
 from faremill.sources.storage import read_clean_table
 from faremill.sources.tables import table_path
@@ -95,3 +97,16 @@ def test_zone_join_falls_back_to_a_shuffle_join_when_the_lookup_is_large(spark,
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
     broadcast = sorted(tuple(r) for r in join_zone_names(zone_measures(clean), zones).collect())
     assert got == broadcast
+
+
+def test_rows_meet_few_group_figures_without_a_shuffle(spark, tiny_dir):
+    """One rate code or one whole table would otherwise gather in one task."""
+    clean = reports.clean_trips_plan(spark, tiny_dir)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for df in (fare_outliers(clean), sample_rows(clean, 10)):
+            text = plan_text(df)
+            assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
