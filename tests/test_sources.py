@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from faremill.operators.cleaning import clean_trips
 from faremill.operators.relational import avg_revenue, revenue
-from faremill.schema import CLEAN_TRIP_SCHEMA
+from faremill.schema import CLEAN_TRIP_SCHEMA, DERIVED_COLUMNS
 from faremill.sources import storage
 from faremill.sources.tables import conform_trips, read_trips, read_zones, table_path
 from tests.rows import trip, trips_df
@@ -93,3 +93,10 @@ def test_clean_table_keeps_columns_of_later_deliveries(spark, tmp_path):
     assert {(r["pickup_date"].day, r["airport_gate"]) for r in got.collect()} == {(3, None), (4, "B2")}
     storage.append_new_rows(later, path)
     assert storage.read_clean_table(spark, path).count() == 2
+
+
+def test_clean_table_derives_its_fields_as_it_is_written(spark, tmp_path):
+    path = str(tmp_path / "clean")
+    clean = clean_trips(trips_df(spark, [trip()]))
+    storage.write_clean_table(clean.drop(*DERIVED_COLUMNS), path)
+    assert storage.read_clean_table(spark, path).collect() == clean.collect()
