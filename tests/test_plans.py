@@ -8,13 +8,15 @@ import io
 import pytest
 from pyspark.sql import functions as F
 
+from faremill.operators import cleaning
 from faremill.operators.profile import sample_rows
 from faremill.operators.relational import join_zone_names
 from faremill.plans import jobs, reports
 from faremill.plans.inspection import fare_outliers
 from faremill.plans.marts import zone_measures
-from faremill.sources.storage import read_clean_table
+from faremill.sources.storage import place_by_time, read_clean_table
 from faremill.sources.tables import table_path
+from tests.rows import trip, trips_df
 
 
 def plan_text(df) -> str:
@@ -110,3 +112,11 @@ def test_rows_meet_few_group_figures_without_a_shuffle(spark, tiny_dir):
             assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_one_shuffle_places_clean_rows_and_removes_repeats(spark):
+    """Equal made-up records meet without a second shuffle, also when most share one pickup instant."""
+    raw = trips_df(spark, [trip(), trip(), trip(DOLocationID=7), trip(passenger_count=None), trip(trip_distance=0.0)])
+    clean = cleaning.clean_trips(place_by_time(raw, 3), median=2.0)
+    assert clean.count() == 3
+    assert plan_text(clean).split("\n\n")[0].count("Exchange") == 1
