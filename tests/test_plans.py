@@ -120,3 +120,12 @@ def test_one_shuffle_places_clean_rows_and_removes_repeats(spark):
     clean = cleaning.clean_trips(place_by_time(raw, 3), median=2.0)
     assert clean.count() == 3
     assert plan_text(clean).split("\n\n")[0].count("Exchange") == 1
+
+
+def test_duplicate_report_groups_ranges_of_bounded_size(spark, tiny_dir, monkeypatch):
+    raw = reports.raw_trips(spark, tiny_dir)
+    expected = cleaning.duplicate_report(cleaning.valid_records(raw)).collect()
+    monkeypatch.setattr(reports, "ROWS_AT_ONCE", raw.count() // 5 + 1)
+    report = reports.duplicate_report(spark, tiny_dir)
+    assert report.collect() == expected
+    assert "payment_type#" in (text := plan_text(report)) and ", 5), REPARTITION_BY_NUM" in text
