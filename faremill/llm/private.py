@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Row
@@ -38,7 +39,7 @@ CARD_ISSUERS = r"^(?:4|5[1-5]|2[2-7]|3[47]|6011|65)"
 MAIL_DOMAINS = r"(?i)(?:\.|[)\]])\x20?(?:com|org|net|edu|gov|info|io|eu|uk|de|fr|es|it|nl|ch|at|us|ca|mx|br)$"
 #: Bins of a feature's values.  Up to their square of different candidates are looked at whole to place them.
 BINS = 1024
-#: Share of personal data that a kind's candidates above its threshold must reach on the half not learned from.
+#: Share of personal data that a kind's candidates above its threshold must reach, each scored by trees that did not learn from it.
 PRECISION = 0.95
 
 
@@ -145,28 +146,40 @@ def lowest_sure_score(graded: list[Row]) -> float | None:
 def select_candidates(candidates: DataFrame) -> DataFrame:
     """Candidates that no sure match covers and that are personal data by evidence or, without any, by the trees.
 
-    The trees learn from candidates with evidence, covered or not, which
+    The trees learn from all candidates with evidence, covered or not, which
     forms personal data takes.  Each kind's threshold comes from candidates
     that no sure match covers, as only such are selected; so how common they
-    are does not count against them.  One half of all candidates with evidence
-    is learned from, the other sets the thresholds.  Candidates of one form
-    count as one row with their number as weight, so the trees see few rows.
+    are does not count against them.  All of these with evidence count: each
+    half is scored by trees that learned from the other half.  Candidates of
+    one form count as one row with their number as weight, so the trees see
+    few rows.
     """
     staging = Staging(candidates.sparkSession)
-    draw = F.xxhash64("id", "start", "kind")
-    known = candidates.where("label is not null").withColumn("learn", draw % 2 == 0)
-    known = known.groupBy("kind", "covered", "learn", "label", vector_to_array("features").alias("form")).agg(F.count("*").cast("double").alias("rows"))
+    half = (F.xxhash64("id", "start", "kind") % 2 == 0).alias("half")
+    known = candidates.where("label is not null").groupBy("kind", "covered", half, "label", vector_to_array("features").alias("form"))
+    known = known.agg(F.count("*").cast("double").alias("rows"))
     known = staging.write(known.withColumn("features", array_to_vector("form")), "known")
-    # In a fixed order, so that reruns learn the same trees.
-    learned = known.where("learn").groupBy("label", "form").agg(F.sum("rows").alias("rows")).orderBy("form", "label")
-    learned = staging.write(learned.withColumn("features", array_to_vector("form")), "learned")
+
+    def learn(rows: DataFrame, name: str) -> GBTClassificationModel | None:
+        """Trees that tell the labels apart, or None if there is only one."""
+        # In a fixed order, so that reruns learn the same trees.
+        learned = rows.groupBy("label", "form").agg(F.sum("rows").alias("rows")).orderBy("form", "label")
+        learned = staging.write(learned.withColumn("features", array_to_vector("form")), name)
+        if learned.select("label").distinct().count() < 2:
+            return None
+        return GBTClassifier(maxIter=8, maxDepth=3, maxBins=BINS, weightCol="rows", seed=1).fit(learned)
+
     open_ones = candidates.where("not covered")
     given = open_ones.where("label = 1").select("id", "kind", "start", "end", F.lit(1.0).alias("score"))
-    if learned.select("label").distinct().count() < 2:
+    model = learn(known, "learned")
+    if model is None:
         return given
-    model = GBTClassifier(maxIter=8, maxDepth=3, maxBins=BINS, weightCol="rows", seed=1).fit(learned)
     score = vector_to_array("probability")[1]
-    tested = model.transform(known.where("not learn and not covered")).groupBy("kind", score.alias("score"))
+    halves = {"half": learn(known.where("not half"), "learned-other"), "not half": learn(known.where("half"), "learned-half")}
+    tested = [m.transform(known.where("not covered").where(rows)).select("kind", score.alias("score"), "label", "rows") for rows, m in halves.items() if m]
+    if not tested:
+        return given
+    tested = reduce(DataFrame.union, tested).groupBy("kind", "score")
     graded = tested.agg(F.sum(F.col("label") * F.col("rows")).alias("right"), F.sum("rows").alias("rows")).orderBy(F.desc("score")).collect()
     lowest = {k: lowest_sure_score([r for r in graded if r["kind"] == k]) for k in range(len(KINDS))}
     enough = F.lit(False)

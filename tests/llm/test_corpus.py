@@ -343,3 +343,27 @@ def test_threshold_counts_every_candidate_of_a_score():
     graded = [{"score": 0.9, "right": 99_000.0, "rows": 100_000.0}, {"score": 0.5, "right": 0.0, "rows": 10_000.0}]
     assert private.lowest_sure_score(graded) == 0.9
     assert private.lowest_sure_score([graded[0], {"score": 0.5, "right": 5_000.0, "rows": 6_000.0}]) == 0.5
+
+
+def test_trees_and_thresholds_use_all_candidates_with_evidence(spark, monkeypatch):
+    """Made-up candidates: the last trees learn from each one, and each open one is scored once for the thresholds."""
+    learned, graded = [], []
+
+    class Recorded(private.GBTClassifier):
+        def fit(self, rows):
+            learned.append(rows.agg(F.sum("rows")).first()[0])
+            return super().fit(rows)
+
+    def lowest(rows):
+        graded.append(sum(r["rows"] for r in rows))
+        return None
+
+    monkeypatch.setattr(private, "GBTClassifier", Recorded)
+    monkeypatch.setattr(private, "lowest_sure_score", lowest)
+    rows = spark.range(60).select(
+        "id", F.lit(3).alias("kind"), F.lit(0).alias("start"), F.lit(9).alias("end"), (F.col("id") % 3 == 0).alias("covered"),
+        (F.col("id") % 2).cast("double").alias("label"), private.array_to_vector(F.array((F.col("id") % 4).cast("double"))).alias("features"),
+    )
+    private.select_candidates(rows)
+    assert max(learned) == 60 and sum(learned) == 120
+    assert sum(graded) == 40
