@@ -21,6 +21,8 @@ LENGTH = 100
 ANCHOR = 32
 #: Bytes of a document handled as one row; each piece also holds the start of the next.
 PIECE = 1 << 14
+#: Strings in a row that are compared across shards together.
+PART = 8
 #: Bytes worked on at once.
 BLOCK = 1 << 21
 PLACE_BITS = 23
@@ -135,23 +137,24 @@ def fold(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield held.assign(compare=True)[columns]
 
 
-def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Each shard's repeated strings, from its suffix array, as runs.
+class Shard:
+    """The strings of a frame of rows (anchor, doc, row, start, data), sorted by the first four, in one suffix array.
 
-    A shard is a frame of rows (anchor, doc, row, start, data), sorted by the
-    first four.  Anchors that begin or end it may go on in other shards: the
-    first occurrences under them are also given, with the string's hash, to be
-    merged.
+    ``window`` is each string's place in the frame's bytes, ``segment`` its
+    row.  ``repeated`` strings have an equal one before them.  Anchors that
+    begin or end the frame may go on in other shards: the first occurrences
+    under them are ``open``.
     """
-    for f in frames:
-        if not len(f):
-            continue
+
+    def __init__(self, f: pd.DataFrame):
+        self.rows = f
         sizes = f["data"].map(len).to_numpy()
-        raw = np.frombuffer(b"".join(f["data"]), dtype="uint8")
+        self.raw = raw = np.frombuffer(b"".join(f["data"]), dtype="uint8")
         starts, windows = np.cumsum(sizes) - sizes, sizes - LENGTH + 1
-        segment = np.repeat(np.arange(len(f)), windows)
-        within = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
-        window = starts[segment] + within
+        self.segment = segment = np.repeat(np.arange(len(f)), windows)
+        self.within = np.arange(len(segment)) - np.repeat(np.cumsum(windows) - windows, windows)
+        self.window = window = starts[segment] + self.within
+        self.owner = np.repeat(np.arange(len(f)), sizes)
         listed = np.zeros(len(raw), dtype=bool)
         listed[window] = True
         order = suffix_array(raw)
@@ -163,17 +166,66 @@ def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = np.zeros(len(raw), dtype=bool)
         # Equal strings share an anchor, so within a group the place in the shard follows document and start.
         first[np.minimum.reduceat(order, groups)] = True
-        repeated = ~first[window]
+        self.repeated = ~first[window]
         anchor = f["anchor"].to_numpy()
-        open_ = ((anchor == anchor[0]) | (anchor == anchor[-1]))[segment] & ~repeated
+        self.open = np.flatnonzero(((anchor == anchor[0]) | (anchor == anchor[-1]))[segment] & ~self.repeated)
+        self.hashes = Hashes(raw)
+
+    def runs(self, at: np.ndarray, windows: np.ndarray | int) -> pd.DataFrame:
+        """``windows`` strings from each of the strings ``at``, as runs."""
+        s = self.segment[at]
+        doc, row, start = (self.rows[c].to_numpy()[s] for c in ("doc", "row", "start"))
+        return pd.DataFrame({"doc": doc, "row": row, "start": start + self.within[at], "windows": windows})
+
+    def repeats(self) -> pd.DataFrame:
+        """All repeated strings, as runs."""
+        repeated, segment = self.repeated, self.segment
         joined = np.concatenate([[False], repeated[1:] & repeated[:-1] & (segment[1:] == segment[:-1])])
-        begin = np.flatnonzero(repeated & ~joined)
-        length = np.bincount(np.cumsum(repeated & ~joined)[repeated] - 1, minlength=len(begin))
-        doc, row, start = (f[c].to_numpy() for c in ("doc", "row", "start"))
-        string = Hashes(raw).of(window, LENGTH).view("int64")
-        for at, count, merge in ((begin, length, False), (np.flatnonzero(open_), 1, True)):
-            s = segment[at]
-            yield pd.DataFrame({"string": string[at], "doc": doc[s], "row": row[s], "start": start[s] + within[at], "windows": count, "merge": merge})
+        begin = repeated & ~joined
+        return self.runs(np.flatnonzero(begin), np.bincount(np.cumsum(begin)[repeated] - 1, minlength=int(begin.sum())))
+
+    def parts(self) -> pd.DataFrame:
+        """The open strings, up to PART in a row together, under the hash of the bytes that these share.
+
+        Strings are told apart by where their anchor stands in them, so equal
+        ones are in parts with equal shared bytes.
+        """
+        going_on = np.zeros(len(self.rows), dtype=bool)
+        going_on[self.segment[self.open]] = True
+        found = np.flatnonzero(going_on[self.owner[: len(self.raw) - ANCHOR + 1]])
+        found = found[self.hashes.of(found, ANCHOR).view("int64") == self.rows["anchor"].to_numpy()[self.owner[found]]]
+        # A string's anchor is the first of its kind in the row.
+        rows, first = np.unique(self.owner[found], return_index=True)
+        anchor_at = np.zeros(len(self.rows), dtype="int64")
+        anchor_at[rows] = found[first]
+        segment = self.segment[self.open]
+        part = (anchor_at[segment] - self.window[self.open]) // PART
+        turn = np.flatnonzero(np.concatenate([[True], (segment[1:] != segment[:-1]) | (part[1:] != part[:-1])])[: len(part)])
+        begin, end = self.open[turn], self.open[np.concatenate([turn[1:], [len(part)]])[: len(turn)] - 1]
+        shared = self.hashes.of(anchor_at[segment[turn]] - part[turn] * PART, LENGTH - PART + 1).view("int64")
+        data = [self.raw[a : b + LENGTH].tobytes() for a, b in zip(self.window[begin], self.window[end], strict=True)]
+        return self.runs(begin, end - begin + 1).assign(anchor=shared, data=data)
+
+
+def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each shard's repeated strings, as runs without ``data``, and the parts to compare with other shards."""
+    columns = ["anchor", "doc", "row", "start", "windows", "data"]
+    for f in frames:
+        if len(f):
+            shard = Shard(f)
+            yield shard.repeats().assign(anchor=0, data=None)[columns]
+            yield shard.parts()[columns]
+
+
+def compare_parts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The repeated strings of shards of parts, as runs, and open strings, each with its hash, to be merged."""
+    columns = ["string", "doc", "row", "start", "windows", "merge"]
+    for f in frames:
+        if len(f):
+            shard = Shard(f)
+            yield shard.repeats().assign(string=0, merge=False)[columns]
+            string = shard.hashes.of(shard.window[shard.open], LENGTH).view("int64")
+            yield shard.runs(shard.open, 1).assign(string=string, merge=True)[columns]
 
 
 def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -249,8 +301,10 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
 
     Strings are dealt by an anchor in them, so equal ones meet without
     comparing all shards.  Copies of whole stretches fold at once; the rest is
-    cut from the texts, sorted into one suffix array per shard, and merged
-    across shards.
+    cut from the texts and sorted into one suffix array per shard.  Where an
+    anchor fills several shards, its strings are dealt again, in short parts by
+    the longer stretch that a part's strings share, and only what fills several
+    shards even then is merged string by string.
     """
     staging = Staging(documents.sparkSession)
     least = F.lit(-(1 << 63))
@@ -270,11 +324,15 @@ def remove_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text"
     strings = pieces.join(asked, ["row", "at"]).select("anchor", *place, data.alias("data"))
     strings = staging.write(strings, "strings")
     shards = strings.repartitionByRange("anchor", *place).sortWithinPartitions("anchor", *place)
-    compared = staging.write(shards.mapInPandas(compare, f"string long, {RUN}, merge boolean"), "compared")
-    across = compared.where("merge").repartitionByRange("string").sortWithinPartitions("string", *place).mapInPandas(merge, RUN)
+    compared = staging.write(shards.mapInPandas(compare, f"anchor long, {RUN}, data binary"), "compared")
+    parts = compared.where("data is not null").select("anchor", *place, "data")
+    parts = parts.repartitionByRange("anchor", *place).sortWithinPartitions("anchor", *place)
+    parts = staging.write(parts.mapInPandas(compare_parts, f"string long, {RUN}, merge boolean"), "parts")
+    across = parts.where("merge").repartitionByRange("string").sortWithinPartitions("string", *place).mapInPandas(merge, RUN)
 
     columns = ["row", "start", "windows"]
-    found = folded.where("not compare").select(columns).union(compared.where("not merge").select(columns)).union(across.select(columns))
+    within = compared.where("data is null").select(columns).union(parts.where("not merge").select(columns))
+    found = folded.where("not compare").select(columns).union(within).union(across.select(columns))
     found = found.groupBy("row", piece_of).agg(F.collect_list(F.shiftleft("start", 16) + F.col("windows")).alias("runs"))
     found = found.select(least.alias("doc"), "row", "at", F.lit(None).cast("binary").alias("data"), "runs")
     whole = pieces.withColumn("runs", F.lit(None).cast("array<bigint>")).union(found)

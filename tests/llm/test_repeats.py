@@ -4,9 +4,10 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
-from faremill.llm.repeats import remove_repeats
+from faremill.llm.repeats import anchored, compare, remove_repeats
 from faremill.llm.suffixes import common_prefixes, suffix_array
 
 SCHEMA = "doc_id long, text string, row long, start string"
@@ -68,3 +69,30 @@ def test_rows_of_one_key_and_empty_tables(spark):
     table = spark.createDataFrame([(1, made_up(6, 150), 1, "")] * 2, SCHEMA)
     assert sorted(r["n_removed"] for r in remove_repeats(table).collect()) == [0, len(made_up(6, 150).encode())]
     assert remove_repeats(table.limit(0)).count() == 0
+
+
+def test_a_passage_that_fills_many_shards(spark):
+    """Made-up texts around one passage, in shards of 40 rows, so that its strings and their neighbours go on in others."""
+    passage = made_up(7, 230)
+    rows = [(n, made_up(2000 + n % 350, 90) + passage + made_up(5000 + n % 270, 90)) for n in range(500)]
+    table = spark.createDataFrame([(*r, 1, "") for r in rows], SCHEMA).repartition(3)
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "40")
+    try:
+        got = remove_repeats(table).collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(map(tuple, got)) == sorted(plain(rows))
+
+
+def test_few_rows_go_to_other_shards():
+    """Made-up texts that share a passage: no row for each string around it."""
+    passage = made_up(7, 230)
+    texts = [made_up(2000 + n, 90) + passage + made_up(5000 + n, 90) for n in range(200)]
+    found = pd.concat(anchored(iter([pd.DataFrame({"doc": range(200), "row": range(200), "text": texts})])))
+    found["data"] = [texts[d].encode()[s : s + w + 99] for d, s, w in zip(found["doc"], found["start"], found["windows"], strict=True)]
+    for _, shard in found.groupby("anchor"):
+        if len(shard) == 200:
+            shard = shard.sort_values(["doc", "start"])[["anchor", "doc", "row", "start", "data"]]
+            assert sum(map(len, compare(iter([shard])))) <= 11 * len(shard)
