@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from faremill.llm import language, mixing, packing, private, similarity
+from faremill.llm.batches import short_batches
 from faremill.llm.staging import Staging
 
 
@@ -24,7 +25,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     # Documents travel as one column, so none of theirs clashes with what is found.
     found = language.identify_language(docs.select(F.struct("*").alias("document"), "text"), prototypes)
     filled = F.col("document").withField("lang", F.coalesce("document.lang", "lang_pred")).alias("document")
-    return found.where(F.col("lang_pred") != language.UNKNOWN).select(filled).select("document.*")
+    kept = found.where(F.col("lang_pred") != language.UNKNOWN).select(filled).select("document.*")
+    # Written here, as the size of batches holds for jobs and not for plans.
+    with short_batches(spark):
+        return Staging(spark).write(kept, "languages")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.llm.batches import slices
+from faremill.llm.batches import short_batches, slices
 
 DIMENSIONS = 1024
 LETTERS = 64
@@ -97,7 +97,9 @@ def learn_prototypes(documents: DataFrame, text: str = "text", lang: str = "lang
     rows = documents.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sums = rows.mapInPandas(add, "lang string, place int, value double").groupBy("lang", "place").agg(F.sum("value").alias("value"))
     found: dict[str, np.ndarray] = {}
-    for r in sums.collect():
+    with short_batches(documents.sparkSession):
+        rows = sums.collect()
+    for r in rows:
         found.setdefault(r["lang"], np.zeros(DIMENSIONS))[r["place"]] = r["value"]
     return {name: found[name] for name in sorted(found)}
 
@@ -128,6 +130,8 @@ def identify_language(documents: DataFrame, prototypes: dict[str, np.ndarray], t
         return pd.DataFrame(rows, columns=["lang_pred", "score"])
 
     others = [F.col(f"`{c}`") for c in documents.columns if c not in ("lang_pred", "score")]
+    # A filter on the prediction would run a deterministic function a second time.
+    predict = predict.asNondeterministic()
     return documents.select(*others, predict(F.col(text)).alias("_found")).select(*others, "_found.lang_pred", "_found.score")
 
 

@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from faremill.llm.batches import short_batches
 from faremill.llm.numbering import number_rows
 from faremill.llm.staging import Staging
 
@@ -196,7 +197,8 @@ def pack_documents(
     vocabulary = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     staging = Staging(documents.sparkSession)
     pieces = tokenized_pieces(documents, vocabulary, capacity, key, text, end_id)
-    pieces = staging.write(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
+    with short_batches(documents.sparkSession):
+        pieces = staging.write(pieces.withColumn("_row", F.monotonically_increasing_id()), "pieces")
     counts = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places, given, sequence = [], Counter(), 0
     for taken, times in plan_sequences(counts, capacity):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from faremill.llm import fingerprints, language, mixing, packing, private, sharding, shingles, similarity, urls, vectors
+from faremill.llm.batches import ROWS_SENT
 from faremill.llm.components import connected_components
 from faremill.llm.staging import Staging
 
@@ -108,6 +109,9 @@ def test_language_of_held_out_texts_and_texts_without_letters(spark):
     got = [r["lang_pred"] for r in language.identify_language(asked, known).collect()]
     assert got == ["en", "fr", "und", "und", "und"]
     assert {r["lang_pred"] for r in language.identify_language(asked, {}).collect()} == {"und"}
+    filtered = language.identify_language(asked, known).where("lang_pred != 'und'")
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert filtered.count() == 2
 
 
 def test_similar_documents_match_all_pairs(documents, texts, empty):
@@ -291,6 +295,18 @@ def test_language_stage_fills_in_languages_and_needs_none(spark):
     assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()} == {1, 2, 3, None}
 
 
+def test_language_stage_sends_texts_in_short_batches(spark, monkeypatch):
+    """Every job of the stage, on made-up documents, and no job after it."""
+    docs = spark.createDataFrame([(1, "the house", "en"), (2, "la maison", None)], "doc_id long, text string, lang string")
+    before, seen = spark.conf.get(ROWS_SENT), []
+    for kind, name in ((type(docs), "collect"), (type(docs.write), "parquet")):
+        run = getattr(kind, name)
+        monkeypatch.setattr(kind, name, lambda self, *a, run=run: seen.append(int(spark.conf.get(ROWS_SENT))) or run(self, *a))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "")
+    assert "Python" not in kept._jdf.queryExecution().toString() and max(seen) <= 500
+    assert spark.conf.get(ROWS_SENT) == before and kept.count() == 2
+
+
 def test_a_group_of_near_copies_grows_no_pairs_per_list(spark):
     """One large group of made-up near copies: every link is kept, all in one component."""
     draw, base = random.Random(8), words(9, 120)
