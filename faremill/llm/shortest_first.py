@@ -12,6 +12,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,30 +22,34 @@ from faremill.llm.numbering import number_rows
 from faremill.llm.packing import byte_letters
 from faremill.llm.staging import Staging
 
-#: Distinct words whose ids a task remembers.
+#: Words outside PLAIN whose ids a task remembers.
 KNOWN_WORDS = 500_000
+#: Characters whose distinct words are encoded at once; more of them repeat more words and take more memory.
+CHARS_ENCODED = 4_000_000
 WORD_END = "</w>"
 #: How whole-word vocabularies of this kind split a text, and the same for lower-case words that are PLAIN.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 PLAIN_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\n\p{L}\p{N}]+"
-#: Latin letters, digits and signs, without zero bytes and white space: their normal form is themselves.
-PLAIN = re.compile("[\x01-\x84\x86-\x9f\xa1-\u024f]+")
-SPACE = re.compile(rb"\s")
+#: Latin letters, digits and signs, without zero bytes, white space and the one letter that is two in lower case:
+#: their normal form is themselves.
+PLAIN = "^[\x01-\x84\x86-\x9f\xa1-\u012f\u0131-\u024f]+$"
+SPACE = re.compile("[ \t-\r]")
 
 
 class WordIds:
     """The ids of texts, as little-endian 32-bit numbers.
 
     Vocabularies of whole words drop white space and encode what lies between
-    on its own, so a word is encoded once however often it occurs.  Plain
-    words go to tiktoken, which gives the same ids in a fraction of the time.
+    on its own, so a word is encoded once for many texts and its ids are copied
+    to all its places.  Plain words go to tiktoken in one call, which gives the
+    same ids in a fraction of the time.
     """
 
     def __init__(self, path: str):
         import regex
         from tokenizers import Tokenizer
 
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as f:
             file = json.load(f)
@@ -61,35 +67,61 @@ class WordIds:
         byte_of = byte_letters()
         spelled = {token: (token.removesuffix(WORD_END), b"\0" * token.endswith(WORD_END)) for token in vocabulary}
         ranks = {bytes(map(byte_of.get, word)) + end: vocabulary[t] for t, (word, end) in spelled.items() if all(c in byte_of for c in word)}
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
         return tiktoken.Encoding("words", pat_str=r"[^\x00\n]+\x00|\n", mergeable_ranks=ranks, special_tokens={})
 
-    def learn(self, words: set[bytes]) -> None:
-        spelled = {word: word.decode() for word in words}
-        plain = [w for w, s in spelled.items() if self.plain and PLAIN.fullmatch(s) and not any(token in s for token in self.added)]
-        if plain:
-            # One call for all; line feeds tell the words apart.
-            lines = self.parts.sub("\\g<0>\0", "\n".join([*map(spelled.pop, plain), ""]).lower())
-            ids = np.array(self.plain.encode_ordinary(lines), dtype="<u4")
-            ends = np.flatnonzero(ids == self.plain.encode_single_token(b"\n")) * 4
-            data = ids.tobytes()
-            self.known.update(zip(plain, map(data.__getitem__, map(slice, [0, *(ends[:-1] + 4).tolist()], ends.tolist())), strict=True))
-        for word, s in spelled.items():
-            self.known[word] = np.array(self.tokenizer.encode(s, add_special_tokens=False).ids, dtype="<u4").tobytes()
-
-    def look_up(self, texts: list[list[bytes]]) -> list[bytes]:
-        if len(self.known) > KNOWN_WORDS:
+    def spell(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(ids, start, size): the ids of all words, and where among them each word has its own."""
+        plain = pc.match_substring_regex(words, PLAIN) if self.plain else pc.is_null(words)
+        for token in self.added:
+            plain = pc.and_not(plain, pc.match_substring(words, token))
+        letters = pc.and_(plain, pc.utf8_is_alpha(words))
+        plain, letters, spelled = (x.to_numpy(zero_copy_only=False) for x in (plain, letters, words))
+        start, size = np.zeros((2, len(words)), dtype="int64")
+        found, held = [], 0
+
+        def add(own: np.ndarray, ids: np.ndarray, ends: np.ndarray, gap: int = 0) -> None:
+            nonlocal held
+            starts = np.concatenate([[0], ends + gap])[:-1]
+            start[own], size[own] = starts + held, ends - starts
+            found.append(ids)
+            held += len(ids)
+
+        if letters.any():  # each of them is one part
+            ids = self.plain.encode_to_numpy("\0".join([*spelled[letters], ""]).lower(), disallowed_special=())
+            add(letters, ids, np.flatnonzero(self.last[ids]) + 1)
+        if (mixed := plain & ~letters).any():  # line feeds tell the words apart
+            lines = self.parts.sub("\\g<0>\0", "\n".join([*spelled[mixed], ""]).lower())
+            ids = self.plain.encode_to_numpy(lines, disallowed_special=())
+            add(mixed, ids, np.flatnonzero(ids == self.plain.encode_single_token(b"\n")), gap=1)
+        if not plain.all():
+            rest = [self.known.get(w) or self.learn(w) for w in spelled[~plain]]
+            add(~plain, np.frombuffer(b"".join(rest), dtype="<u4"), np.cumsum([len(ids) // 4 for ids in rest]))
+        return np.concatenate([np.zeros(0, dtype="<u4"), *found]), start, size
+
+    def learn(self, word: str) -> bytes:
+        if len(self.known) >= KNOWN_WORDS:
             self.known.clear()
-        self.learn(set(itertools.chain.from_iterable(texts)).difference(self.known))
-        return [b"".join(map(self.known.__getitem__, words)) for words in texts]
+        self.known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+        return self.known[word]
+
+    def look_up(self, texts: list[str]) -> list[bytes]:
+        words = pc.ascii_split_whitespace(pa.array(texts, "string"))
+        coded = words.flatten().dictionary_encode()
+        ids, start, size = self.spell(coded.dictionary)
+        word = coded.indices.to_numpy()
+        size = size[word]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        data = ids[np.repeat(start[word] - ends[:-1], size) + np.arange(ends[-1])].astype("<u4").tobytes()
+        cuts = (ends[words.offsets.to_numpy()] * 4).tolist()
+        return [data[a:b] for a, b in itertools.pairwise(cuts)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = []
-        for part in slices(texts):
-            batch = [t.encode() for t in texts[part]]  # bytes are split at ASCII white space only
-            if len(batch) > 1:
-                found += self.look_up([t.split() for t in batch])
-            else:
-                found.append(b"".join(self.look_up([p.split()])[0] for p in parts(batch[0], SPACE)))
+        for part in slices(texts, chars=CHARS_ENCODED):
+            batch = texts[part]
+            found += self.look_up(batch) if len(batch) > 1 else [b"".join(self.look_up([p])[0] for p in parts(batch[0], SPACE))]
         return found
 
 
