@@ -50,11 +50,13 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that sources come near their target words."""
-    rows = Staging(spark).number(docs)
-    named = rows.withColumn("_key", F.coalesce("doc_id", F.xxhash64("text")))
-    copies = mixing.mix_sources(named, key="_key", row="_row").where("copies > 0")
-    copies = copies.select("_row", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return rows.join(copies, "_row").select(docs.columns)
+    # Rows are told apart by what they hold, so documents are not stored again.
+    columns = [F.col(f"`{c}`") for c in docs.columns]
+    named = docs.select("*", F.coalesce("doc_id", F.xxhash64("text")).alias("_key"), F.xxhash64(*(c.isNull() for c in columns), *columns).alias("_row"))
+    copies = mixing.mix_sources(named, key="_key", row="_row").groupBy("_key", "_row").agg(F.sum("copies").alias("_copies")).where("_copies > 0")
+    # Equal rows count as one with the copies of all.
+    mixed = named.dropDuplicates(["_key", "_row"]).join(copies, ["_key", "_row"])
+    return mixed.select("*", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select(columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,6 +77,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents, each over the written result of the one before."""
     staging = Staging(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    before = ""
     for name, stage in STAGES[:-1]:
         docs = staging.write(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        staging.drop(before)
+        before = name.replace(" ", "-")
     return STAGES[-1][1](spark, docs, sf_dir)

@@ -223,9 +223,11 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
 
     Overlapping spans become one, named after the first.  Null texts stay null.
     """
-    rows = Staging(documents.sparkSession).number(documents)
-    spans = find_private_data(rows, "_row", text).select("_row", F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans"))
     body = F.col(f"`{text}`")
+    # Equal texts have equal spans, so a digest leads from these back to the documents, which are not stored again.
+    rows = documents.withColumn("_digest", F.sha2(body.cast("binary"), 256))
+    found = find_private_data(rows, "_digest", text).where(F.size("spans") > 0).groupBy("_digest").agg(F.first("spans").alias("spans"))
+    spans = found.select("_digest", F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).alias("_spans"))
     name = lambda s: F.concat(F.lit("<"), F.element_at(F.array(*map(F.lit, KINDS)), s["kind"] + 1), F.lit(">"))
 
     def add(state: Column, s: Column) -> Column:
@@ -237,5 +239,5 @@ def redact(documents: DataFrame, text: str = "text") -> DataFrame:
 
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
     rest = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(body, s["at"] + 1, F.length(body)))
-    clean = F.when(F.size("_spans") == 0, body).otherwise(F.aggregate("_spans", start, add, rest))
-    return rows.join(spans, "_row").withColumn(text, clean).select(*(f"`{c}`" for c in documents.columns))
+    clean = F.when(F.col("_spans").isNull(), body).otherwise(F.aggregate("_spans", start, add, rest))
+    return rows.join(spans, "_digest", "left").withColumn(text, clean).select(*(f"`{c}`" for c in documents.columns))

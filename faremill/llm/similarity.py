@@ -13,7 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from faremill.llm.batches import slices
+from faremill.llm.batches import short_batches, slices
 from faremill.llm.components import connected_components
 from faremill.llm.shingles import mix, shingle_sets, sum_by
 from faremill.llm.staging import Staging
@@ -198,9 +198,10 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             texts = list(dict.fromkeys(t for t in f["text"] if t))
-            found, seen = np.unique(np.concatenate([np.zeros(0, dtype="uint64"), *(sets_of(texts[part])[1] for part in slices(texts))]), return_counts=True)
-            often = seen >= SEEN_OFTEN
-            yield pd.DataFrame({"hash": found[often].view("int64"), "sets": seen[often]})
+            found = np.concatenate([np.zeros(0, dtype="uint64"), *(sets_of(texts[part])[1] for part in slices(texts))])
+            found.sort()  # in place, as there are millions and few are frequent
+            often = np.unique(found[SEEN_OFTEN - 1 :][found[SEEN_OFTEN - 1 :] == found[: 1 - SEEN_OFTEN]])
+            yield pd.DataFrame({"hash": often.view("int64"), "sets": np.searchsorted(found, often, "right") - np.searchsorted(found, often)})
 
     def file(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
@@ -210,12 +211,14 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
                 of, keys = plan.keys(owner, hashes, sizes)
                 yield pd.DataFrame({"key": keys.view("int64"), "set": name[of]})
 
-    measured = staging.write(rows.select("doc", "row", measure("text").alias("found")), "measured").select("doc", "row", "found.*")
+    with short_batches(documents.sparkSession):
+        measured = staging.write(rows.select("doc", "row", measure("text").alias("found")), "measured").select("doc", "row", "found.*")
     counted = rows.select("text").mapInPandas(count, "hash long, sets long").groupBy("hash").agg(F.sum("sets").alias("sets"))
     frequent = np.array(sorted(counted.orderBy(F.desc("sets"), "hash").limit(FREQUENT).collect()), dtype="int64").reshape(-1, 2)
     plan = JoinPlan(percent, frequent[:, 0].astype("uint64"), frequent[:, 1])
     filed = rows.select("text").mapInPandas(file, "key long, set long").repartitionByRange("key", "set").sortWithinPartitions("key", "set")
-    lists = staging.write(filed.mapInPandas(drop_lone, "key long, set long"), "lists")
+    with short_batches(documents.sparkSession, 2_500):  # of texts, but also of the many short rows made from them
+        lists = staging.write(filed.mapInPandas(drop_lone, "key long, set long"), "lists")
     # One document stands for each set of a list.
     known = lists.select("set").distinct().join(measured, "set").groupBy("set").agg(F.min(F.struct("row", "n_shingles", "outline")).alias("as"))
     known = staging.write(known.select("set", "as.row", F.col("as.n_shingles").alias("size"), "as.outline"), "known")
@@ -282,7 +285,9 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
         rough = rough.join(of("a"), "a", "left").join(of("b"), "b", "left").where(F.coalesce(close, F.lit(True)))
         rough = staging.write(rough.select("a", "b"), f"{name}-rough")
         staging.drop(f"{name}-fine")
-        whole = staging.write(spelled(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct()), f"{name}-sets")
+        whole = spelled(rough.select(F.explode(F.array("a", "b")).alias("set")).distinct())
+        with short_batches(documents.sparkSession):
+            whole = staging.write(whole, f"{name}-sets")
         if not whole.groupBy("set").count().where("count > 1").isEmpty():
             whole = whole.dropDuplicates(["set"])
         full = rough.join(side("a"), "a").join(side("b"), "b")

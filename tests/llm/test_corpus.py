@@ -153,6 +153,23 @@ def test_pipeline_stages_keep_rows_with_null_and_repeated_ids(spark):
     assert set(mixed) == set(once) and sum(mixed.values()) == 9 and max(mixed.values()) == 2
 
 
+def test_redaction_and_mix_store_no_text_again(spark, monkeypatch):
+    """Made-up documents, some of them equal rows: what is stored on the way holds no texts, and no row is lost."""
+    text = "write to jane@example.com or call"
+    docs = spark.createDataFrame([(1, text, None, "a")] * 4 + [(1, text, "a", None), (None, None, "a", "b")], "doc_id long, text string, lang string, source string")
+    stored, write = [], Staging.write
+    monkeypatch.setattr(Staging, "write", lambda self, df, name: stored.append(df.columns) or write(self, df, name))
+    clean = corpus_pipeline.redact_private_data(spark, docs.withColumn("n_chars", F.lit(0)), "").drop("n_chars")
+    hidden = "write to <email> or call"
+    assert Counter(map(tuple, clean.collect())) == {(1, hidden, None, "a"): 4, (1, hidden, "a", None): 1, (None, None, "a", "b"): 1}
+    mixed = Counter((r["lang"], r["source"]) for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    expected = Counter()
+    for r in mixing.mix_sources(docs.withColumn("_row", F.monotonically_increasing_id()), row="_row").collect():
+        expected[r["source"]] += r["copies"]
+    assert mixed[None, "a"] == expected["a"] > 4 and mixed["a", None] == expected[None]
+    assert stored and not any("text" in columns for columns in stored)
+
+
 def test_shingles_of_one_short_text_alone():
     for count in range(7):
         for n in range(1, 7):
