multi_month_refresh: Write each staged file of trips in a task of its own

Symptom: Loading a month spills to disk while the clean table is written.
Evidence: Over 3.6 and 2.2 million trips, six tasks at once and a heap of 2 GB, Spark packed the small staged files into 7 tasks by their size on disk. A task sorted up to 535,645 trips in 176 MB, and the job spilled 298 MB.
Fix: While the clean table is written, no two staged files share a task. Each holds a range of bounded size, so the sort does too.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1879 -> 1677 s, shuffle 3.06 -> 3.06 GB, spill 2.04 -> 0.00 GB, read 6.10 -> 6.19 GB, longest task 33 -> 11 s, peak JVM execution memory of a task 906 -> 159 MB; at 6 GB of input CPU 7983 -> 7300 s, shuffle 18.35 -> 18.36 GB, spill 25.88 -> 0.00 GB, read 35.23 -> 35.89 GB, longest task 75 -> 13 s, peak JVM execution memory of a task 1678 -> 705 MB; with hot keys, at 1 GB of input CPU 1718 -> 1766 s, shuffle 3.04 -> 3.04 GB, spill 0.76 -> 0.00 GB, read 6.09 -> 6.18 GB, longest task 31 -> 13 s, peak JVM execution memory of a task 1107 -> 159 MB.

@@ -8,8 +8,10 @@ written as one headed CSV file per mart folder, in ascending key order.
 
 from __future__ import annotations
 
+import contextlib
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,6 +70,22 @@ def remove_scratch(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+@contextlib.contextmanager
+def files_read_apart(spark: SparkSession) -> Iterator[None]:
+    """Jobs that run inside read each file in a task of its own, and a very large one in several.
+
+    Spark else packs small files together by their size on disk, where trips
+    take a small part of the memory that sorting them needs.
+    """
+    cost = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(cost)
+    spark.conf.set(cost, spark.conf.get("spark.sql.files.maxPartitionBytes"))
+    try:
+        yield
+    finally:
+        spark.conf.set(cost, before)
+
+
 def clean_column_order(columns: list[str]) -> list[str]:
     """Declared raw columns, then pass-through columns, then derived columns."""
     declared = [f.name for f in RAW_TRIP_SCHEMA.fields]
