@@ -6,7 +6,7 @@ import itertools
 import math
 import operator
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -96,20 +96,21 @@ class JoinPlan:
         return np.concatenate(sets), np.concatenate(keys)
 
 
-def drop_lone(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Of rows sorted by key and set, those whose key another set has too.
+def drop_lone(frames: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+    """Of rows sorted by key, size and set, those whose key another set of a near enough size has too.
 
+    A set with less than ``percent`` of another's size cannot be similar to it.
     A partition's first and last rows stay, as their key may go on in the next.
     """
-    held, sure = np.zeros((0, 2), dtype="int64"), True
+    held, sure = np.zeros((0, 3), dtype="int64"), True
     for f in frames:
-        rows = np.concatenate([held, f[["key", "set"]].to_numpy()])
+        rows = np.concatenate([held, f[["key", "size", "set"]].to_numpy()])
         rows = rows[np.concatenate([[True], (rows[1:] != rows[:-1]).any(axis=1)])]
-        same = rows[1:, 0] == rows[:-1, 0]
-        keep = np.concatenate([[sure], same]) | np.concatenate([same, [False]])
+        near = (rows[1:, 0] == rows[:-1, 0]) & (100 * rows[:-1, 1] >= percent * rows[1:, 1])
+        keep = np.concatenate([[sure], near]) | np.concatenate([near, [False]])
         held, sure = rows[-1:], bool(keep[-1])
-        yield pd.DataFrame(rows[:-1][keep[:-1]], columns=["key", "set"])
-    yield pd.DataFrame(held, columns=["key", "set"])
+        yield pd.DataFrame(rows[:-1][keep[:-1]][:, [0, 2]], columns=["key", "set"])
+    yield pd.DataFrame(held[:, [0, 2]], columns=["key", "set"])
 
 
 def fine_outline(hashes: np.ndarray) -> np.ndarray:
@@ -209,16 +210,17 @@ def similar_documents(documents: DataFrame, percent: int = 80, words: int = 5, k
             for part in slices(texts):
                 owner, hashes, sizes, name = sets_of(texts[part])
                 of, keys = plan.keys(owner, hashes, sizes)
-                yield pd.DataFrame({"key": keys.view("int64"), "set": name[of]})
+                yield pd.DataFrame({"key": keys.view("int64"), "size": sizes[of], "set": name[of]})
 
     with short_batches(documents.sparkSession):
         measured = staging.write(rows.select("doc", "row", measure("text").alias("found")), "measured").select("doc", "row", "found.*")
     counted = rows.select("text").mapInPandas(count, "hash long, sets long").groupBy("hash").agg(F.sum("sets").alias("sets"))
     frequent = np.array(sorted(counted.orderBy(F.desc("sets"), "hash").limit(FREQUENT).collect()), dtype="int64").reshape(-1, 2)
     plan = JoinPlan(percent, frequent[:, 0].astype("uint64"), frequent[:, 1])
-    filed = rows.select("text").mapInPandas(file, "key long, set long").repartitionByRange("key", "set").sortWithinPartitions("key", "set")
+    order = ["key", "size", "set"]
+    filed = rows.select("text").mapInPandas(file, "key long, size long, set long").repartitionByRange(*order).sortWithinPartitions(*order)
     with short_batches(documents.sparkSession, 2_500):  # of texts, but also of the many short rows made from them
-        lists = staging.write(filed.mapInPandas(drop_lone, "key long, set long"), "lists")
+        lists = staging.write(filed.mapInPandas(partial(drop_lone, percent=percent), "key long, set long"), "lists")
     # One document stands for each set of a list.
     known = lists.select("set").distinct().join(measured, "set").groupBy("set").agg(F.min(F.struct("row", "n_shingles", "outline")).alias("as"))
     known = staging.write(known.select("set", "as.row", F.col("as.n_shingles").alias("size"), "as.outline"), "known")

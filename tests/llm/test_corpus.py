@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -367,6 +368,18 @@ def test_fine_outlines_tell_long_sets_apart():
     assert len(similarity.fine_outline(a[:100])) == 0
 
 
+def test_lists_keep_only_sets_with_others_of_near_sizes():
+    """Wherever batches end; a partition's first and last sets stay, and equal sets count as one."""
+    rows = pd.DataFrame({
+        "key": [-1, 5, 5, 5, 5, 5, 5, 7, 7, 9],
+        "size": [9, 10, 12, 30, 30, 80, 100, 10, 13, 9],
+        "set": [0, 1, 2, 3, 3, 4, 5, 6, 7, 8],
+    })
+    for end in range(1, len(rows) + 1):
+        got = pd.concat(similarity.drop_lone(iter([rows[:end], rows[end:]]), 80))
+        assert [*zip(got["key"], got["set"], strict=True)] == [(-1, 0), (5, 1), (5, 2), (5, 4), (5, 5), (9, 8)]
+
+
 def test_only_pairs_that_join_groups_are_kept():
     assert similarity.joining_pairs(np.array([1, 2, 3, 1, 5]), np.array([2, 3, 1, 4, 4])) == [True, True, False, True, True]
 
